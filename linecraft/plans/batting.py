@@ -22,9 +22,7 @@ The ``*_SQL`` constants state several results in DuckDB SQL over a view
 from __future__ import annotations
 
 import datetime as _dt
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions.fields import (
@@ -36,6 +34,7 @@ from linecraft.functions.fields import (
     trim_controls,
 )
 from linecraft.operators.groups import group_leaders, group_max, group_rows, sum_by
+from linecraft.plans.common import Split, write_rejects
 from linecraft.sources.lines import read_line_table
 from linecraft.sources.sinks import read_runs, write_key_value, write_per_input, write_run
 from linecraft.sources.tables import load_staging_table, replace_table
@@ -46,13 +45,6 @@ DEFAULT_SEASON = "1956"
 TYPED_BATTING_DDL = "player_id STRING, year INT, runs INT"
 
 
-class Split(NamedTuple):
-    """A job's main rows and the lines it set aside."""
-
-    good: DataFrame
-    bad: DataFrame
-
-
 def batting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``batting_lines`` line table stored under ``data_dir``."""
     return read_line_table(spark, f"{data_dir}/batting_lines.parquet")
@@ -292,13 +284,6 @@ GROUP BY year
 """
 
 
-def _write_rejects(bad: DataFrame, path: str) -> int:
-    """Write the set-aside lines and return how many there were (counted while writing)."""
-    seen = Observation("rejects")
-    bad.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("error").parquet(path)
-    return int(seen.get["n"])
-
-
 def runs_per_year(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Total runs per year; bad lines go to ``out/rejects``, text lines to ``out/lines``.
 
@@ -308,7 +293,7 @@ def runs_per_year(spark: SparkSession, data_dir: str, out: str | None = None) ->
     out = out or new_run_dir(spark, "runs_per_year")
     split = yearly_runs(batting_lines(spark, data_dir))
     result = materialize(split.good, f"{out}/_result")
-    _write_rejects(split.bad, f"{out}/rejects")
+    write_rejects(split.bad, f"{out}/rejects")
     write_key_value(result.orderBy("year"), "year", "total_runs", f"{out}/lines")
     return result
 
@@ -367,7 +352,7 @@ def team_runs_for_year(spark: SparkSession, data_dir: str, season: str = DEFAULT
     """Runs per team for one season; bad lines are written to ``out/rejects`` with their count."""
     out = out or new_run_dir(spark, "team_runs_for_year")
     split = season_team_runs(batting_lines(spark, data_dir), season)
-    _write_rejects(split.bad, f"{out}/rejects")
+    write_rejects(split.bad, f"{out}/rejects")
     return split.good
 
 
