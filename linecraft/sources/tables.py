@@ -42,13 +42,23 @@ def replace_table(df: DataFrame, table: str, schema_ddl: str, root: str) -> Data
 
 
 def append_table(df: DataFrame, table: str, schema_ddl: str, root: str) -> DataFrame:
-    """Create ``table`` when absent and append ``df`` to it; earlier loads stay."""
+    """Create ``table`` when absent and append ``df`` to it; earlier loads stay.
+
+    An appended table lives at the fixed folder ``root/<table>``, so a later
+    session that declares it again sees every earlier load.
+    """
     spark = df.sparkSession
-    _create(spark, table, schema_ddl, _new_location(root, table))
+    _create(spark, table, schema_ddl, f"{root.rstrip('/')}/{table.replace('.', '/')}")
     df.write.insertInto(table)
     return spark.table(table)
 
 
+def recreate_table(table: str, schema_ddl: str, root: str, spark) -> None:
+    """Drop ``table`` and declare it again, empty, over a new storage folder."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    _create(spark, table, schema_ddl, _new_location(root, table))
+
+
 def load_staging_table(lines: DataFrame, table: str, root: str, column: str = "line") -> DataFrame:
     """Load raw lines into a one-column text staging table, replacing its contents."""
     return replace_table(lines.select(column), table, f"{column} STRING", root)
