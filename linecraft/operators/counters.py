@@ -154,7 +154,7 @@ def late_increments(deltas: DataFrame) -> DataFrame:
 
     A row is late when the UTC date of ``arrived`` is after its ``day``.
     """
-    late = utc_date("arrived") > F.try_to_date(F.col("day"), F.lit("yyyy-MM-dd"))
+    late = utc_date("arrived") > F.try_to_date(F.col("day"), "yyyy-MM-dd")
     late = F.coalesce(late, F.lit(False))
     return deltas.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -79,3 +79,26 @@ def top_by_count(df: DataFrame, key: str, k: int, alias: str = "count") -> DataF
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
     return counts.orderBy(F.col(alias).desc(), F.col(key).asc()).limit(k)
+
+
+def distinct_count_by(df: DataFrame, keys: Sequence[str], value: str, alias: str,
+                      relative_error: float | None = None) -> DataFrame:
+    """Distinct non-null ``value`` count per group, as a double, with the group's row count.
+
+    Exact by default: counted per ``(keys, value)`` first, so each task ships
+    one row per distinct pair and no group's values ever sit together in
+    memory. With ``relative_error`` a HyperLogLog++ sketch per group is used
+    instead, which ships fixed-size sketches but can miss by a few values on
+    small groups.
+    """
+    keys = list(keys)
+    if relative_error is not None:
+        return df.groupBy(*keys).agg(
+            F.approx_count_distinct(value, relative_error).cast("double").alias(alias),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    pairs = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(*keys).agg(
+        F.count(value).cast("double").alias(alias),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+    )

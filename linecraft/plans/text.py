@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.operators.groups import group_leaders, top_by_count
+from linecraft.operators.groups import distinct_count_by, group_leaders, top_by_count
 from linecraft.operators.text import explode_tokens, word_count as count_words
 from linecraft.sources.lines import lines_of, lines_with_offsets as offsets_of, read_text_files
 from linecraft.sources.sinks import ingest_once, write_key_value
@@ -116,13 +116,14 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     return top_by_count(tokens, "word", k)
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, relative_error: float = 0.01) -> DataFrame:
-    """Estimated number of distinct tokens (HyperLogLog++) and the exact token total."""
+def approx_distinct_words(spark: SparkSession, data_dir: str, relative_error: float | None = None) -> DataFrame:
+    """Number of distinct tokens over all files and the exact token total.
+
+    Exact unless ``relative_error`` asks for a HyperLogLog++ sketch.
+    """
     tokens = explode_tokens(text_files(spark, data_dir), "body", alias="word")
-    return tokens.agg(
-        F.approx_count_distinct("word", relative_error).cast("double").alias("distinct_words"),
-        F.count(F.lit(1)).alias("tokens"),
-    )
+    counted = distinct_count_by(tokens, [], "word", "distinct_words", relative_error)
+    return counted.withColumnRenamed("rows", "tokens")
 
 
 # --- lines ---------------------------------------------------------------------
