@@ -493,3 +493,41 @@ def batting_rows_for_year(spark: SparkSession, data_dir: str, season: str = DEFA
     """Lines of one season: trimmed field 1 equals ``season`` exactly (text, not number)."""
     f = _fields(batting_lines(spark, data_dir))
     return f.where(F.coalesce(trim_controls(_f(1)) == season, F.lit(False))).select("file", "line_no", "line")
+
+
+SPLIT_BATTING_FIELDS_SQL = "SELECT file, line_no, string_split(line, ',') AS fields FROM batting_lines"
+
+RUNS_PER_YEAR_TEXT_LINES_SQL = f"SELECT year || chr(9) || total_runs AS line FROM ({RUNS_PER_YEAR_SQL})"
+
+RUNS_PER_YEAR_PER_FILE_SQL = """
+WITH f AS (SELECT file, string_split(line, ',') AS f FROM batting_lines),
+t AS (
+  SELECT file,
+         CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS year,
+         CASE WHEN regexp_full_match(f[9], '-?[0-9]+') THEN TRY_CAST(f[9] AS INTEGER) END AS runs,
+         f
+  FROM f
+  WHERE NOT (f[1] = '' OR f[1] = 'playerID' OR coalesce(f[2] = '', false) OR coalesce(f[9] = '', false)))
+SELECT file, year, CAST(sum(runs) AS BIGINT) AS total_runs
+FROM t WHERE len(f) >= 9 AND year IS NOT NULL AND runs IS NOT NULL
+GROUP BY file, year
+"""
+
+BATTING_TOP_SCORERS_PER_FILE_SQL = """
+WITH f AS (SELECT file, string_split(line, ',') AS f FROM batting_lines),
+t AS (
+  SELECT file, f[2] AS year, f[1] AS player_id,
+         CASE WHEN regexp_full_match(regexp_replace(f[9], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(regexp_replace(f[9], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE) END AS runs
+  FROM f WHERE len(f) >= 2)
+SELECT t.file, t.year, t.player_id, t.runs
+FROM t JOIN (SELECT file, year, max(runs) AS runs FROM t GROUP BY file, year) m
+  ON t.file = m.file AND t.year = m.year AND t.runs = m.runs
+"""
+
+TOP_SCORER_RUN_HISTORY_SQL = f"""
+SELECT r.run, t.year, t.player_id, t.runs
+FROM (VALUES {", ".join(f"('{t.strftime('%Y/%m/%d/%H/%M/%S')}')" for t in DEFAULT_RUN_TIMES)}) AS r(run),
+     ({UNTYPED_TOP_SCORERS_SQL}) AS t
+"""

@@ -161,3 +161,6 @@ FROM l
 def lines_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the UTF-8 byte offset at which it starts in its file."""
     return offsets_of(text_files(spark, data_dir))
+
+
+INGEST_TEXT_FILES_ONCE_SQL = "SELECT path, body FROM text_files"

@@ -9,6 +9,7 @@ a fresh folder, so no run ever overwrites or deletes another run's files.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,19 @@ PACKAGE_FOLDER = "linecraft"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint directory of the session; an error when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint directory of the session.
+
+    Uses ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``. Only a
+    session running in local mode, where every task shares one machine, gets
+    a fresh scratch folder when neither is set; on a cluster a missing
+    setting is an error, because a machine-local folder would not be seen by
+    the executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linecraft-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint directory: set spark.checkpoint.dir (or call "

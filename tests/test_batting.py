@@ -30,3 +30,57 @@ SQL_CASES = [
 def test_matches_reference_sql(spark, data_root, name, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(spark_rows(job(spark, data_dir)), duckdb_rows(sql, data_dir))
+
+
+MORE_SQL_CASES = [
+    ("split_batting_fields", batting.split_batting_fields, batting.SPLIT_BATTING_FIELDS_SQL),
+    ("runs_per_year_text_lines", batting.runs_per_year_text_lines, batting.RUNS_PER_YEAR_TEXT_LINES_SQL),
+    ("runs_per_year_per_file", batting.runs_per_year_per_file, batting.RUNS_PER_YEAR_PER_FILE_SQL),
+    ("batting_top_scorers_per_file", batting.batting_top_scorers_per_file,
+     batting.BATTING_TOP_SCORERS_PER_FILE_SQL),
+    ("top_scorer_run_history", batting.top_scorer_run_history, batting.TOP_SCORER_RUN_HISTORY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_SQL_CASES, ids=[c[0] for c in MORE_SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_jobs_match_reference_sql(spark, data_root, name, job, sql, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(spark_rows(job(spark, data_dir)), duckdb_rows(sql, data_dir))
+
+
+def test_nested_rows_hold_every_line_of_the_year(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    nested = batting.batting_rows_by_year_nested(spark, data_dir).collect()
+    flat = batting.untyped_batting(batting.batting_lines(spark, data_dir)).collect()
+    by_year = {}
+    for r in flat:
+        by_year.setdefault(r.year, []).append((r.player_id, r.runs))
+    assert {r.year for r in nested} == set(by_year)
+    for r in nested:
+        assert sorted(map(tuple, r.rows), key=repr) == sorted(by_year[r.year], key=repr)
+        runs = [x for _, x in by_year[r.year] if x is not None]
+        assert r.max_runs == (max(runs) if runs else None)
+
+
+def test_fixture_batting_modes(spark):
+    lines = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate([
+        "playerID,yearID,stint,teamID,lgID,G,G_batting,AB,R,H",
+        "ash01,1956,1,RED,AL,10,10,40,12,15", "bay01,1956,1,BLU,AL,10,10,40,12,14",
+        "cox01,1956,1,RED,AL,10,,40,3,20", "dee01,1957,1,RED,AL,10,10,40,6,8",
+        "dee01,1957,2,BLU,AL,10,10,40,5,7", "eli01,1957,1,BLU,AL,10,10,40,9,11",
+        "fay01,1958,1,RED,AL,1,,,,", "gus01,1957"])], "file string, line_no long, line string")
+    typed = batting.typed_batting(lines).withColumnRenamed("run", "runs")
+    assert sorted(tuple(r) for r in batting.top_scorers(typed).collect()) == [
+        (1956, "ash01", 12), (1956, "bay01", 12), (1957, "eli01", 9)]
+    assert {tuple(r) for r in batting.untyped_top_scorers(lines).collect()} == {
+        ("1956", "ash01", 12.0), ("1956", "bay01", 12.0), ("1957", "eli01", 9.0)}
+    keep = {tuple(r) for r in batting.season_team_runs(lines, "1956").good.collect()}
+    assert keep == {("RED", 15), ("BLU", 12)}
+    collapsed = {tuple(r) for r in batting.season_team_runs(lines, "1956", collapse_empty=True).good.collect()}
+    assert collapsed == {("RED", 32), ("BLU", 12)}
+    split = batting.yearly_runs(lines)
+    assert {tuple(r) for r in split.good.collect()} == {(1956, 27), (1957, 20)}
+    assert [r.line for r in split.bad.collect()] == ["gus01,1957"]
+    maxima = {tuple(r) for r in batting.group_max(typed, ["year"], "runs", "max_runs").collect()}
+    assert maxima == {(1956, 12), (1957, 9), (1958, None), (None, None)}
