@@ -99,17 +99,21 @@ def latest_value(puts: DataFrame, family: str, qualifier: str) -> DataFrame:
 def merge_newest(store: DataFrame | None, batch: DataFrame, tag: Column | None = None) -> DataFrame:
     """Merge a batch of puts into a store of current values, keeping the newer per cell.
 
-    ``store`` holds one newest put per cell (or is None when empty); the
-    batch's own newest puts are found first, then each cell keeps whichever of
-    the stored and the batch put is newer. ``tag`` (for example the batch
+    ``store`` holds one newest put per cell (or is None when empty). Stored
+    rows are puts themselves, so the batch's raw puts are unioned with them
+    and one ``max_by`` per cell picks the newest: a single aggregation, with
+    partial results taken before the shuffle. ``tag`` (for example the batch
     number) is recorded with batch puts; stored rows keep their tag.
     """
-    fresh = latest_cells(batch)
+    fresh = batch.select(*PUT_COLUMNS)
     if tag is not None:
         fresh = fresh.withColumn("batch", tag)
     if store is None:
-        return fresh
-    both = store.unionByName(fresh)
-    keep = [c for c in both.columns if c not in CELL]
-    merged = both.groupBy(*CELL).agg(F.max_by(F.struct(*keep), recency()).alias("p"))
+        return latest_cells(fresh) if tag is None else _newest_with(fresh, ["batch"])
+    return _newest_with(store.unionByName(fresh), ["batch"] if tag is not None else [])
+
+
+def _newest_with(puts: DataFrame, extra: list[str]) -> DataFrame:
+    keep = ["value", "version", "seq", *extra]
+    merged = puts.groupBy(*CELL).agg(F.max_by(F.struct(*keep), recency()).alias("p"))
     return merged.select(*CELL, *[F.col(f"p.{c}").alias(c) for c in keep])

@@ -19,7 +19,7 @@ from linecraft.operators.cells import (
 )
 from linecraft.operators.groups import distinct_count_by
 from linecraft.operators.ranking import rank_distinct
-from linecraft.sources.workspace import new_run_dir
+from linecraft.sources.workspace import new_run_dir, path_exists
 
 PROFILE_QUALIFIERS = ["email", "phone", "name"]
 
@@ -111,10 +111,14 @@ def batched_cell_merges(spark: SparkSession, data_dir: str, batches: int = 10,
     """
     root = root or new_run_dir(spark, "batched_cell_merges")
     filed = f"{root}/puts_by_batch"
-    assign_batches(cell_puts(spark, data_dir), batches).write.partitionBy("batch").parquet(filed)
+    puts = cell_puts(spark, data_dir)
+    put_schema = puts.schema
+    assign_batches(puts, batches).write.partitionBy("batch").parquet(filed)
     snapshot = None
     for b in range(batches):
-        own = spark.read.parquet(filed).where(F.col("batch") == b).select(*PUT_COLUMNS)
+        folder = f"{filed}/batch={b}"
+        own = (spark.read.schema(put_schema).parquet(folder) if path_exists(spark, folder)
+               else spark.createDataFrame([], put_schema))
         merged = merge_newest(snapshot, own, tag=F.lit(b))
         path = f"{root}/snapshot={b}"
         merged.write.mode("error").parquet(path)

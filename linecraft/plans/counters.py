@@ -76,13 +76,17 @@ def counter_snapshots_by_arrival_day(spark: SparkSession, data_dir: str, out: st
 
     Batches are UTC arrival dates applied in date order. All snapshots are
     computed in one distributed pass (a running sum over each counter's
-    per-day sums) and written as one folder per batch date; the result is
-    the same as applying the days one after another (see
-    ``apply_arrival_days_in_order``).
+    per-day sums); the result is the same as applying the days one after
+    another (see ``apply_arrival_days_in_order``). The snapshots are stored
+    as one table range-partitioned and sorted by batch date, so reading one
+    date prunes files and row groups by their statistics instead of writing
+    a folder of tiny files per date.
     """
     out = out or new_run_dir(spark, "counter_snapshots")
     snaps = snapshots_by_batch(hit_deltas(spark, data_dir), utc_date("arrived"), alias="batch_date")
-    snaps.write.mode("error").partitionBy("batch_date").parquet(f"{out}/changed")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (snaps.repartitionByRange(parts, "batch_date").sortWithinPartitions("batch_date", *COUNTER)
+     .write.mode("error").parquet(f"{out}/changed"))
     return spark.read.parquet(f"{out}/changed").select("batch_date", *COUNTER, "total")
 
 

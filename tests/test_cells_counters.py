@@ -105,3 +105,14 @@ def test_approximate_counter_reports_within_bounds(spark, data_root):
     puts = cells.cell_puts(spark, data_dir)
     for r in puts.groupBy("qualifier").agg(F.countDistinct("row_key").alias("u"), F.count("*").alias("p")).collect():
         assert users[r.qualifier].puts == r.p and abs(users[r.qualifier].users - r.u) <= 0.05 * r.u
+
+
+def test_batched_merges_with_fewer_puts_than_batches(spark, scratch_dir):
+    from linecraft.operators.cells import PUT_COLUMNS
+
+    rows = [("u1", "info", "email", 1, 1, "a"), ("u1", "info", "email", 3, 2, "b"), ("u2", "info", "name", None, 3, "c")]
+    data = f"{scratch_dir}/data"
+    spark.createDataFrame(rows, "row_key string, family string, qualifier string, version long, seq long, value string") \
+        .select(*PUT_COLUMNS).write.parquet(f"{data}/cell_puts.parquet")
+    got = sorted(tuple(r) for r in cells.batched_cell_merges(spark, data, batches=10).collect())
+    assert got == [("u1", "info", "email", "b", 3, 2, 3), ("u2", "info", "name", "c", None, 3, 6)]
