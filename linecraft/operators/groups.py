@@ -9,20 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_leaders(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def group_leaders(df: DataFrame, keys: Sequence[str], value: str, method: str = "join") -> DataFrame:
     """Rows whose ``value`` equals the largest ``value`` of their group, all ties kept.
 
     Every row is compared on its own: repeated rows repeat in the output and
-    nothing is summed. Rows with a null key or value never lead (an equi-join
-    drops them). The per-group maxima are one row per group; adaptive query
-    execution measures them at run time and broadcasts them when small, so
-    the large side is then never shuffled for the join.
+    nothing is summed. Rows with a null key or value never lead.
+
+    ``method="join"`` (the default) joins the rows to their group maxima. The
+    maxima are one row per group, computed with partial aggregation, and
+    adaptive query execution broadcasts them when they turn out small, so the
+    large side is never shuffled and a hot group costs nothing extra.
+    ``method="rank"`` keeps ``rank() == 1`` within each group: one scan
+    instead of two, and Spark applies a partial per-task group limit before
+    the shuffle, but a group's surviving candidates meet in one task.
     """
     keys = list(keys)
+    if method == "rank":
+        present = df.where(F.col(value).isNotNull())
+        for k in keys:
+            present = present.where(F.col(k).isNotNull())
+        order = Window.partitionBy(*keys).orderBy(F.col(value).desc())
+        ranked = present.withColumn("__rank", F.rank().over(order))
+        return ranked.where(F.col("__rank") == 1).drop("__rank").select(*keys, value, *[
+            c for c in df.columns if c not in keys and c != value])
+    if method != "join":
+        raise ValueError(f"method must be 'join' or 'rank', not {method!r}")
     maxima = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys)

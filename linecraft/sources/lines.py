@@ -43,7 +43,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 def read_whole_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw files on disk as ``(path, body)``, one row per file, terminators kept."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.option("wholetext", True).text(paths).select(
+    return spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
     )
 
