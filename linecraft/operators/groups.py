@@ -13,19 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_leaders(df: DataFrame, keys: Sequence[str], value: str, method: str = "join") -> DataFrame:
+def group_leaders(df: DataFrame, keys: Sequence[str], value: str, method: str = "rank") -> DataFrame:
     """Rows whose ``value`` equals the largest ``value`` of their group, all ties kept.
 
     Every row is compared on its own: repeated rows repeat in the output and
     nothing is summed. Rows with a null key or value never lead.
 
-    ``method="join"`` (the default) joins the rows to their group maxima. The
-    maxima are one row per group, computed with partial aggregation, and
-    adaptive query execution broadcasts them when they turn out small, so the
-    large side is never shuffled and a hot group costs nothing extra.
-    ``method="rank"`` keeps ``rank() == 1`` within each group: one scan
-    instead of two, and Spark applies a partial per-task group limit before
-    the shuffle, but a group's surviving candidates meet in one task.
+    ``method="rank"`` (the default) keeps ``rank() == 1`` within each group.
+    It scans the input once, and Spark inserts a partial per-task group limit
+    before the shuffle, so each task sends only its own tied leaders of each
+    group: a group holding a large share of the rows is cut down map-side.
+    ``method="join"`` joins the rows to their per-group maxima instead (two
+    scans; the maxima are broadcast by adaptive execution when small), which
+    never gathers a group's candidates in one task, even when a group has an
+    enormous number of rows tied at its maximum.
     """
     keys = list(keys)
     if method == "rank":

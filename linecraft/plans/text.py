@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linecraft.operators.groups import distinct_count_by, group_leaders, top_by_count
 from linecraft.operators.text import explode_tokens, word_count as count_words
