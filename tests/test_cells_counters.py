@@ -41,6 +41,7 @@ def test_emails_are_in_binary_key_order(spark, data_root):
 
 def test_cell_fixture_and_second_batch(spark, scratch_dir):
     schema = "row_key string, family string, qualifier string, version long, seq long, value string"
+    # Made-up users, addresses and phone numbers for the test.
     first = spark.createDataFrame([
         ("user1", "info", "email", 1, 1, "old@a.example"), ("user1", "info", "email", 2, 2, "mid@a.example"),
         ("user1", "info", "email", 2, 3, "new@a.example"), ("user1", "info", "phone", 3, 4, "555-0100"),
@@ -110,6 +111,7 @@ def test_approximate_counter_reports_within_bounds(spark, data_root):
 def test_batched_merges_with_fewer_puts_than_batches(spark, scratch_dir):
     from linecraft.operators.cells import PUT_COLUMNS
 
+    # Made-up puts for the test.
     rows = [("u1", "info", "email", 1, 1, "a"), ("u1", "info", "email", 3, 2, "b"), ("u2", "info", "name", None, 3, "c")]
     data = f"{scratch_dir}/data"
     spark.createDataFrame(rows, "row_key string, family string, qualifier string, version long, seq long, value string") \

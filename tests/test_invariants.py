@@ -113,6 +113,7 @@ def test_run_folders_and_replaced_generations(spark, scratch_dir):
 
 
 def test_unpivot_rows_to_puts(spark):
+    # Made-up users and contact values for the test.
     rows = spark.createDataFrame([("user1", 1, 1, "a@x.example", "555"), ("user2", 2, 2, None, "556")],
                                  "name string, version long, seq long, email string, phone string")
     puts = sorted(tuple(r) for r in unpivot_rows(rows, "name", "info", ["email", "phone"]).collect())

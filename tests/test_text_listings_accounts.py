@@ -56,6 +56,7 @@ def test_index_fixture(spark):
 
 
 def test_account_fixture(spark):
+    # Made-up account lines for the test; no real users or passwords.
     lines = spark.createDataFrame([(line,) for line in [
         "ann:x:1:1:Ann:/home/ann:/bin/bash", 'bob:x:oops:1:"Bob:/home/bob:/bin/sh',
         "cy:x:3:1::/home/cy:/bin/sh:extra", "di:x:4:1::/home/di:", "ed:x:5"]], "line string")
