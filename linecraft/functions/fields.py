@@ -85,11 +85,6 @@ def float32(value: ColumnOrName) -> Column:
     return F.when(v.rlike(_DECIMAL) | (v == "NaN"), v.try_cast("float"))
 
 
-def finite_decimal(value: ColumnOrName) -> Column:
-    """Double from a decimal number, null for NaN, infinities and other text."""
-    return decimal_number(value)
-
-
 def nullify(value: ColumnOrName, marker: str = "\\N") -> Column:
     """Null where a delimited-table field holds the null marker (``\\N`` by default)."""
     v = _col(value)

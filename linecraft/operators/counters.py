@@ -55,8 +55,8 @@ def increment_counters(spark: SparkSession, deltas: DataFrame, store: str) -> Da
     """
     numbers = _snapshot_numbers(spark, store)
     batch = counter_totals(deltas)
-    if numbers:
-        previous = spark.read.parquet(f"{store}/snapshot={numbers[-1]}")
+    previous = read_counter_store(spark, store)
+    if previous is not None:
         batch = previous.unionByName(batch).groupBy(*COUNTER).agg(F.sum("total").alias("total"))
     target = f"{store}/snapshot={(numbers[-1] if numbers else 0) + 1}"
     batch.write.mode("error").parquet(target)

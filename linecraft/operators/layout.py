@@ -44,10 +44,3 @@ def write_sorted_buckets(
         .text(path)
     )
     return path
-
-
-def read_bucket_files(spark, path: str) -> DataFrame:
-    """Read written buckets back as ``(bucket, file, line)`` for inspection."""
-    return spark.read.text(path).select(
-        F.col("bucket").cast("int"), F.col("_metadata.file_name").alias("file"), F.col("value").alias("line")
-    )

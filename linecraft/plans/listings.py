@@ -40,11 +40,6 @@ SELECT term, list_sort(list(url)) AS urls FROM ({_POSTINGS_SQL}) GROUP BY term
 """
 
 
-def index_lines(index: DataFrame) -> DataFrame:
-    """``term<TAB>url url ...`` text of an index, single spaces between URLs."""
-    return index.select(F.concat_ws("\t", "term", F.array_join("urls", " ")).alias("value"))
-
-
 def product_search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the inverted index and write it as ``term<TAB>urls`` lines."""
     out = out or new_run_dir(spark, "product_search_index")

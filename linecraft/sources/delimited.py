@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from linecraft.functions.fields import (
     decimal_number,
@@ -90,8 +89,3 @@ def read_delimited(
         *[typed(nullify(field(parts, i), null_marker), kind).alias(name)
           for i, (name, kind) in enumerate(columns)],
     )
-
-
-def field_count(line: str = "line", sep: str = ",") -> Column:
-    """Number of fields of a line, counting empty ones (an empty line has one)."""
-    return F.size(split_fields(line, sep))
