@@ -21,6 +21,9 @@ _MICROS_PER_DAY = 86_400_000_000
 # summed by one window task; a counter with more rows is spread over blocks.
 DEFAULT_SEQ_BLOCK = 1 << 20
 
+# Copies of one increment beyond this many are expanded by several tasks.
+DEFAULT_COPIES_PER_TASK = 1 << 20
+
 
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
@@ -63,20 +66,23 @@ def increment_counters(spark: SparkSession, deltas: DataFrame, store: str) -> Da
     return spark.read.parquet(target)
 
 
-def running_counters(deltas: DataFrame, order: str = "seq", seq_block: int = DEFAULT_SEQ_BLOCK) -> DataFrame:
+def running_counters(deltas: DataFrame, order: str = "seq", seq_block: int = DEFAULT_SEQ_BLOCK,
+                     copies_per_task: int = DEFAULT_COPIES_PER_TASK) -> DataFrame:
     """The value of each counter right after every increment, in ``order``.
 
     One output row per input row, with ``value`` = the sum of the deltas of
     that row and all earlier rows of its counter; k copies of one increment
     take k consecutive values. The prefix sums are computed without putting a
-    whole counter in one task:
+    whole counter, or a whole group of copies, in one task:
 
     1. copies are collapsed into one row with a multiplicity ``k``;
     2. each counter's rows are cut into blocks of ``seq_block`` order values,
        and a window sums within each block;
     3. block totals (a small table) are summed over earlier blocks to give
        each block's starting value;
-    4. every row adds its block's start, and copies are expanded again.
+    4. every row adds its block's start, and copies are expanded again; a
+       group of more than ``copies_per_task`` copies is first cut into pieces
+       of at most that many, which are spread over tasks before expanding.
     """
     collapsed = deltas.groupBy(*COUNTER, order, "delta").agg(F.count(F.lit(1)).alias("k"))
     collapsed = collapsed.select(
@@ -96,13 +102,26 @@ def running_counters(deltas: DataFrame, order: str = "seq", seq_block: int = DEF
         .select(*COUNTER, "block",
                 F.coalesce(F.sum("block_total").over(earlier_blocks), F.lit(0)).alias("start"))
     )
-    placed = local.join(starts, on=COUNTER + ["block"])
-    before = F.col("start") + F.col("through") - F.col("weight")
-    expanded = placed.select(
-        order, *COUNTER, "delta", before.alias("before"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("k"))).alias("i"),
+    placed = local.join(starts, on=COUNTER + ["block"]).select(
+        order, *COUNTER, "delta", "k",
+        (F.col("start") + F.col("through") - F.col("weight")).alias("before"),
+    )
+    return _expand_copies(placed, order, copies_per_task)
+
+
+def _expand_copies(placed: DataFrame, order: str, copies_per_task: int) -> DataFrame:
+    """One row per copy with its value: ``before + i * delta`` for i = 1..k."""
+    size = F.lit(copies_per_task).cast("bigint")
+    small = placed.where(F.col("k") <= size).select(
+        "*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("k"))).alias("i"))
+    pieces = placed.where(F.col("k") > size).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("k") - 1) / size))).alias("piece"))
+    spread = pieces.repartition(order, "piece").select(
+        order, *COUNTER, "delta", "k", "before",
+        F.explode(F.sequence(F.col("piece") * size + 1, F.least(F.col("k"), (F.col("piece") + 1) * size)))
+        .alias("i"),
     )
-    return expanded.select(
+    return small.unionByName(spread).select(
         order, *COUNTER, "delta", (F.col("before") + F.col("i") * F.col("delta")).alias("value")
     )
 

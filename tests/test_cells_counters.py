@@ -76,8 +76,20 @@ def test_running_counters_with_small_blocks_and_copies(spark):
             (3, "d", "info", "b", 5), (7, "d", "info", "a", -1), (9, "d", "info", "a", 0),
             (12, "d", "info", "a", 4)]
     deltas = spark.createDataFrame(rows, "seq long, day string, family string, domain string, delta long")
-    got = sorted(tuple(r) for r in running_counters(deltas, seq_block=4).collect())
-    assert [(r[0], r[5]) for r in got if r[3] == "a"] == [(1, 1), (2, 3), (2, 5), (7, 4), (9, 4), (12, 8)]
+    for copies_per_task in (1, 2, 1000):
+        got = sorted(tuple(r) for r in running_counters(deltas, seq_block=4, copies_per_task=copies_per_task).collect())
+        assert [(r[0], r[5]) for r in got if r[3] == "a"] == [(1, 1), (2, 3), (2, 5), (7, 4), (9, 4), (12, 8)]
+
+
+def test_running_counters_with_a_hot_copy_group(spark):
+    # One increment redelivered 2,500 times beside ordinary rows, expanded in pieces of 300.
+    rows = [(1, "d", "info", "a", 2)] * 2500 + [(2, "d", "info", "a", -1), (0, "d", "info", "a", 5)]
+    deltas = spark.createDataFrame(rows, "seq long, day string, family string, domain string, delta long")
+    got = running_counters(deltas, seq_block=1, copies_per_task=300).collect()
+    assert len(got) == 2502
+    values = sorted(r.value for r in got if r.seq == 1)
+    assert values == [5 + 2 * i for i in range(1, 2501)]
+    assert [r.value for r in got if r.seq == 2] == [5 + 5000 - 1]
 
 
 def test_sequential_days_equal_one_pass(spark, data_root, scratch_dir):
