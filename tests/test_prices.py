@@ -100,3 +100,25 @@ def test_fixture_peak_price_and_buckets(spark):
     )
     assert [tuple(r) for r in prices.dividend_closes(lines, dividends).collect()] == [
         ("AB", "2020-01-02", "9.50")]
+
+
+def test_hot_bucket_is_split_into_sorted_runs(spark, scratch_dir):
+    from linecraft.operators.layout import bucket_by_initial, write_sorted_buckets
+
+    # Made-up price lines: one initial holds most of the rows, as a hot bucket would.
+    symbols = [f"A{i:04d}" for i in range(600)] + ["B1", "C1", "c2", "9Z"]
+    rows = spark.createDataFrame(
+        [(s, f"X,{s},2020-01-02,1,2,1,1,100,1.00") for s in reversed(symbols)], "symbol string, line string")
+    rows = bucket_by_initial(rows, "symbol")
+    path = scratch_dir.removeprefix("file:") + "/buckets"
+    write_sorted_buckets(rows, "bucket", "symbol", "line", path)
+    hot = os.path.join(path, "bucket=0")
+    parts = sorted(p for p in os.listdir(hot) if p.startswith("part-"))
+    assert len(parts) > 1
+    lines = []
+    for part in parts:
+        with open(os.path.join(hot, part), encoding="utf-8") as fh:
+            lines.extend(fh.read().splitlines())
+    assert [line.split(",")[1] for line in lines] == sorted(s for s in symbols if s.startswith("A"))
+    folders = sorted(int(p.split("=")[1]) for p in os.listdir(path) if p.startswith("bucket="))
+    assert folders == sorted({(ord(s[0]) - 65) % 26 for s in symbols})
