@@ -40,6 +40,8 @@ def non_empty_pieces(line: ColumnOrName, sep: str = ",") -> Column:
     This is how a tokenizer that skips empty tokens reads a delimited line:
     later fields shift left whenever a field is empty.
     """
+    if len(sep) == 1:
+        return F.regexp_extract_all(_col(line), F.lit(f"[^{re.escape(sep)}]+"), 0)
     return F.filter(split_fields(line, sep), lambda piece: piece != "")
 
 

@@ -11,7 +11,7 @@ from linecraft.functions.fields import ColumnOrName, _col
 # carriage return and form feed. Vertical tab, no-break and ideographic spaces
 # are not separators and stay inside tokens.
 TOKEN_SEPARATORS = " \t\n\r\f"
-_SEPARATOR_RUN = "[ \\t\\n\\r\\f]+"
+_TOKEN = "[^ \\t\\n\\r\\f]+"
 
 # A line ends at CRLF, LF or a lone CR; CRLF is tried first so it counts once.
 _LINE_BREAK = "\\r\\n|\\n|\\r"
@@ -21,10 +21,12 @@ _ENDS_WITH_BREAK = "[\\r\\n]\\z"
 def tokens(text: ColumnOrName) -> Column:
     """Array of the maximal runs of non-separator characters, case kept.
 
-    Splitting on ``\\s+`` would be wrong: it also breaks at vertical tabs and
-    leaves an empty first token when the text starts with a separator.
+    Matching the tokens directly keeps the work in one compiled regular
+    expression; splitting on ``\\s+`` would be wrong, as it also breaks at
+    vertical tabs and leaves an empty first token when the text starts with a
+    separator.
     """
-    return F.filter(F.split(_col(text), _SEPARATOR_RUN, -1), lambda t: t != "")
+    return F.regexp_extract_all(_col(text), F.lit(_TOKEN), 0)
 
 
 def split_lines(body: ColumnOrName) -> Column:
