@@ -117,3 +117,21 @@ def _newest_with(puts: DataFrame, extra: list[str]) -> DataFrame:
     keep = ["value", "version", "seq", *extra]
     merged = puts.groupBy(*CELL).agg(F.max_by(F.struct(*keep), recency()).alias("p"))
     return merged.select(*CELL, *[F.col(f"p.{c}").alias(c) for c in keep])
+
+
+def keep_newer(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per cell, the newer of a stored current value and a fresh one (full outer join).
+
+    Both sides hold at most one row per cell. When both are bucketed by the
+    cell columns in the same way, the join needs no shuffle.
+    """
+    s, f = stored.alias("s"), fresh.alias("f")
+    joined = s.join(f, on=CELL, how="full_outer")
+
+    def rec(side: str) -> Column:
+        return F.struct(F.col(f"{side}.version").isNotNull(), F.col(f"{side}.version"), F.col(f"{side}.seq"))
+
+    take_fresh = F.col("s.seq").isNull() | (F.col("f.seq").isNotNull() & (rec("f") > rec("s")))
+    values = [c for c in stored.columns if c not in CELL]
+    return joined.select(*CELL, *[F.when(take_fresh, F.col(f"f.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+                                  for c in values])

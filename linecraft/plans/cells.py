@@ -6,20 +6,23 @@ The store is the long table of puts (see ``linecraft.operators.cells``);
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators.cells import (
+    CELL,
     PUT_COLUMNS,
+    keep_newer,
     latest_cells as newest_per_cell,
     latest_value,
     latest_values,
-    merge_newest,
     put_cells,
 )
 from linecraft.operators.groups import distinct_count_by
 from linecraft.operators.ranking import rank_distinct
-from linecraft.sources.workspace import new_run_dir, path_exists
+from linecraft.sources.workspace import new_run_dir
 
 PROFILE_QUALIFIERS = ["email", "phone", "name"]
 
@@ -100,30 +103,38 @@ def assign_batches(puts: DataFrame, batches: int) -> DataFrame:
 
 
 def batched_cell_merges(spark: SparkSession, data_dir: str, batches: int = 10,
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Merge the puts in ``batches`` successive batches into a store of current values.
 
-    The puts are filed by batch once (Parquet partitioned by batch, so each
-    step reads only its own folder). Each step reads the previous snapshot
-    and its own puts, keeps the newer put per cell, and writes a new
-    snapshot folder; nothing is overwritten. Each cell records the batch of
-    the put it holds.
+    The puts are filed once, partitioned by batch and bucketed by cell. Each
+    step reads the previous snapshot and its own batch folder, finds the
+    batch's newest put per cell, keeps the newer of the stored and the batch
+    put (a full outer join on the cell), and writes a new snapshot, bucketed
+    by cell as well. Because both inputs of every step are bucketed the same
+    way, no step shuffles: the store is never re-partitioned however many
+    batches run. Nothing is overwritten; each cell records the batch of the
+    put it holds.
     """
     root = root or new_run_dir(spark, "batched_cell_merges")
-    filed = f"{root}/puts_by_batch"
-    puts = cell_puts(spark, data_dir)
-    put_schema = puts.schema
-    assign_batches(puts, batches).write.partitionBy("batch").parquet(filed)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prefix = f"cell_merge_{uuid.uuid4().hex[:12]}"
+    puts = assign_batches(cell_puts(spark, data_dir), batches)
+    (puts.repartition(n, *CELL).write.partitionBy("batch").bucketBy(n, *CELL).sortBy(*CELL)
+     .option("path", f"{root}/puts_by_batch").saveAsTable(f"{prefix}_puts"))
+    tables = [f"{prefix}_puts"]
     snapshot = None
     for b in range(batches):
-        folder = f"{filed}/batch={b}"
-        own = (spark.read.schema(put_schema).parquet(folder) if path_exists(spark, folder)
-               else spark.createDataFrame([], put_schema))
-        merged = merge_newest(snapshot, own, tag=F.lit(b))
-        path = f"{root}/snapshot={b}"
-        merged.write.mode("error").parquet(path)
-        snapshot = spark.read.parquet(path)
-    return snapshot.select("row_key", "family", "qualifier", "value", "version", "seq", "batch")
+        own = spark.table(f"{prefix}_puts").where(F.col("batch") == b).select(*PUT_COLUMNS)
+        fresh = newest_per_cell(own).withColumn("batch", F.lit(b))
+        merged = fresh if snapshot is None else keep_newer(spark.table(snapshot), fresh)
+        snapshot = f"{prefix}_snapshot_{b}"
+        (merged.write.bucketBy(n, *CELL).sortBy(*CELL)
+         .option("path", f"{root}/snapshot={b}").saveAsTable(snapshot))
+        tables.append(snapshot)
+    result = spark.read.parquet(f"{root}/snapshot={batches - 1}")
+    for table in tables:
+        spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    return result.select("row_key", "family", "qualifier", "value", "version", "seq", "batch")
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str, relative_error: float | None = None) -> DataFrame:
