@@ -38,21 +38,22 @@ def write_lines(df: DataFrame, columns: list[str | Column], path: str, sep: str
     the earlier generations in place, and ``read_lines_output`` reads the
     newest one.
     """
-    target = path
-    mode = "error"
-    if replace:
-        generations = [int(name.split("=", 1)[1]) for name in list_subfolders(df.sparkSession, path)
-                       if name.startswith("generation=")]
-        target = f"{path}/generation={max(generations, default=0) + 1}"
-    df.select(joined_line(columns, sep)).write.mode(mode).text(target)
+    target = f"{path}/generation={_newest_generation(df.sparkSession, path) + 1}" if replace else path
+    df.select(joined_line(columns, sep)).write.mode("error").text(target)
     return target
 
 
+def _newest_generation(spark: SparkSession, path: str) -> int:
+    """Highest ``generation=N`` folder inside ``path``, 0 when there is none."""
+    numbers = [int(name.split("=", 1)[1]) for name in list_subfolders(spark, path)
+               if name.startswith("generation=")]
+    return max(numbers, default=0)
+
+
 def read_lines_output(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text output written by ``write_lines``: the newest generation if any."""
-    generations = [int(name.split("=", 1)[1]) for name in list_subfolders(spark, path)
-                   if name.startswith("generation=")]
-    target = f"{path}/generation={max(generations)}" if generations else path
+    newest = _newest_generation(spark, path)
+    target = f"{path}/generation={newest}" if newest else path
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 
