@@ -91,15 +91,32 @@ SELECT row_key, family, qualifier, value, version, seq, batch FROM (
 """
 
 
-def assign_batches(puts: DataFrame, batches: int) -> DataFrame:
-    """Tag each put with its batch: ``floor(rank(seq) * batches / distinct seqs)``.
+def batch_starts(puts: DataFrame, batches: int) -> list[int]:
+    """The ``seq`` at which each batch after the first starts (``batches - 1`` values).
 
-    Ranks come from ``rank_distinct``, which never sorts all values in one task.
+    With distinct seqs ranked 0..m-1, batch ``floor(rank * batches / m)`` is
+    non-decreasing in ``seq``, so batch b begins at rank ``ceil(b * m / batches)``.
+    Only those few ranks are looked up; ranks come from ``rank_distinct``,
+    which never sorts all values in one task.
     """
     ranks = rank_distinct(puts, "seq")
     m = ranks.count()
-    batch = F.floor(F.col("rank") * F.lit(batches) / F.lit(max(m, 1))).cast("int")
-    return puts.join(ranks.select("seq", batch.alias("batch")), on="seq")
+    wanted = {b: -(-b * m // batches) for b in range(1, batches)}
+    found = {r["rank"]: r["seq"] for r in
+             ranks.where(F.col("rank").isin(sorted(set(wanted.values())))).collect()}
+    return [found[rank] for b, rank in sorted(wanted.items()) if rank in found]
+
+
+def assign_batches(puts: DataFrame, batches: int) -> DataFrame:
+    """Tag each put with its batch: ``floor(rank(seq) * batches / distinct seqs)``.
+
+    The batch of a put is the number of batch starts at or below its seq, a
+    plain column expression over at most ``batches - 1`` constants, so the
+    puts are never joined or shuffled for it.
+    """
+    starts = batch_starts(puts, batches)
+    batch = sum((F.when(F.col("seq") >= F.lit(s), 1).otherwise(0) for s in starts), F.lit(0))
+    return puts.withColumn("batch", batch.cast("int"))
 
 
 def batched_cell_merges(spark: SparkSession, data_dir: str, batches: int = 10,
