@@ -36,9 +36,9 @@ from linecraft.functions.fields import (
 from linecraft.operators.groups import group_leaders, group_max, group_rows, sum_by
 from linecraft.plans.common import Split, write_rejects
 from linecraft.sources.lines import read_line_table
-from linecraft.sources.sinks import read_runs, write_key_value, write_per_input, write_run
+from linecraft.sources.sinks import read_runs, run_folder, write_key_value, write_per_input, write_run
 from linecraft.sources.tables import load_staging_table, replace_table
-from linecraft.sources.workspace import materialize, new_run_dir, work_root
+from linecraft.sources.workspace import materialize, new_run_dir, path_exists, work_root
 
 HEADER_PREFIX = "playerID"
 DEFAULT_SEASON = "1956"
@@ -182,11 +182,21 @@ def untyped_top_scorers(lines: DataFrame) -> DataFrame:
 def top_scorers_by_year_untyped(
     spark: SparkSession, data_dir: str, root: str | None = None, run_time: _dt.datetime | None = None
 ) -> DataFrame:
-    """Untyped top scorers, stored as tab-separated lines under ROOT/yyyy/MM/dd/HH/mm/ss."""
-    root = root or new_run_dir(spark, "top_scorers_untyped")
-    run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
-    result = materialize(untyped_top_scorers(batting_lines(spark, data_dir)), f"{root}/_result")
-    write_run(result, ["year", "player_id", "runs"], f"{root}/runs", run_time)
+    """Untyped top scorers, stored as tab-separated lines under ROOT/yyyy/MM/dd/HH/mm/ss.
+
+    ``root`` defaults to one folder shared by all runs, so the folders of
+    earlier runs stay beside the new one. Without a ``run_time`` the current
+    UTC second is used, moving to the next free second if a run already holds
+    it; a given ``run_time`` whose folder exists makes the job fail instead.
+    """
+    root = root or f"{work_root(spark)}/top_scorers_untyped/runs"
+    result = materialize(untyped_top_scorers(batting_lines(spark, data_dir)),
+                         f"{new_run_dir(spark, 'top_scorers_untyped')}/_result")
+    if run_time is None:
+        run_time = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+        while path_exists(spark, run_folder(root, run_time)):
+            run_time += _dt.timedelta(seconds=1)
+    write_run(result, ["year", "player_id", "runs"], root, run_time)
     return result
 
 

@@ -84,3 +84,15 @@ def test_fixture_batting_modes(spark):
     assert [r.line for r in split.bad.collect()] == ["gus01,1957"]
     maxima = {tuple(r) for r in batting.group_max(typed, ["year"], "runs", "max_runs").collect()}
     assert maxima == {(1956, 12), (1957, 9), (1958, None), (None, None)}
+
+
+def test_untyped_runs_accumulate_under_one_root(spark, sf_small, scratch_dir):
+    from linecraft.sources.sinks import read_runs
+
+    root = f"{scratch_dir}/runs"
+    first = batting.top_scorers_by_year_untyped(spark, sf_small, root=root)
+    batting.top_scorers_by_year_untyped(spark, sf_small, root=root)
+    stored = read_runs(spark, root)
+    runs = {r.run for r in stored.select("run").distinct().collect()}
+    assert len(runs) == 2
+    assert stored.count() == 2 * first.count()
