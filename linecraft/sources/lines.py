@@ -81,3 +81,13 @@ def lines_with_offsets(files: DataFrame, path: str = "path", body: str = "body")
         F.coalesce(F.sum(F.octet_length("piece")).over(before), F.lit(0)).cast("bigint").alias("offset"),
         F.regexp_replace("piece", "(\\r\\n|\\n|\\r)\\z", "").alias("line"),
     )
+
+
+def read_lines_with_offsets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw text files as ``(path, offset, line)``: each line with its starting byte offset.
+
+    Each file is read whole into one row, so a single file must stay below
+    the 2 GB row limit; line tables and text-body tables of any total size
+    go through ``lines_with_offsets`` directly.
+    """
+    return lines_with_offsets(read_whole_text_files(spark, paths))

@@ -13,7 +13,7 @@ from linecraft.operators.groups import group_leaders
 from linecraft.operators.cells import unpivot_rows
 from linecraft.operators.text import word_count
 from linecraft.plans import batting, counters, prices, text
-from linecraft.sources.lines import read_text_lines, read_whole_text_files
+from linecraft.sources.lines import read_lines_with_offsets, read_text_lines, read_whole_text_files
 from linecraft.sources.sinks import read_lines_output, read_runs, write_lines, write_run
 from tests.support import spark_rows
 
@@ -94,6 +94,8 @@ def test_raw_text_files_round_trip(spark, scratch_dir):
     assert lines == ["", "ab", "z", "é"]
     whole = read_whole_text_files(spark, folder).first()
     assert whole.body == "ab\r\né\n\nz" and whole.path.endswith("a.txt")
+    offsets = sorted((r.offset, r.line) for r in read_lines_with_offsets(spark, folder).collect())
+    assert offsets == [(0, "ab"), (4, "é"), (7, ""), (8, "z")]
 
 
 def test_run_folders_and_replaced_generations(spark, scratch_dir):
