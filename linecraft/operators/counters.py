@@ -9,10 +9,12 @@ each copy counts, as the store would have applied each delivery.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import list_subfolders
+from linecraft.sources.workspace import list_subfolders, path_exists
 
 COUNTER = ["day", "family", "domain"]
 _MICROS_PER_DAY = 86_400_000_000
@@ -41,6 +43,26 @@ def _snapshot_numbers(spark: SparkSession, store: str) -> list[int]:
                   if name.startswith("snapshot="))
 
 
+def _store_buckets(spark: SparkSession, store: str, default: int | None) -> int:
+    """Bucket count of a store's snapshots, recorded once when the store is created."""
+    layout = f"{store}/_layout"
+    if path_exists(spark, layout):
+        return int(spark.read.json(layout).first()["buckets"])
+    n = default or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.json(layout)
+    return n
+
+
+def _bucketed_view(spark: SparkSession, path: str, buckets: int) -> tuple[str, DataFrame]:
+    """Declare a stored snapshot as a table bucketed by counter, so reads keep its layout."""
+    name = f"counter_snapshot_{uuid.uuid4().hex[:12]}"
+    spark.sql(
+        f"CREATE TABLE `{name}` (day STRING, family STRING, domain STRING, total BIGINT) USING parquet "
+        f"CLUSTERED BY (day, family, domain) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    return name, spark.table(name)
+
+
 def read_counter_store(spark: SparkSession, store: str) -> DataFrame | None:
     """Totals of the newest snapshot in ``store``, or None when it holds none yet."""
     numbers = _snapshot_numbers(spark, store)
@@ -49,20 +71,36 @@ def read_counter_store(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(f"{store}/snapshot={numbers[-1]}")
 
 
-def increment_counters(spark: SparkSession, deltas: DataFrame, store: str) -> DataFrame:
+def increment_counters(spark: SparkSession, deltas: DataFrame, store: str,
+                       buckets: int | None = None) -> DataFrame:
     """Add a batch of increments to the counters stored in ``store``.
 
     Reads the newest snapshot (if any), adds the batch's per-counter sums and
     writes the result as the next snapshot folder; the snapshot being read is
     never overwritten. Returns the new totals.
+
+    Snapshots are bucketed by counter (the bucket count is fixed when the
+    store is created). The previous snapshot is read with its bucketing and
+    joined to the batch sums on the counter, so only the batch is shuffled:
+    the stored counters are never re-partitioned, however large the store.
     """
+    n = _store_buckets(spark, store, buckets)
     numbers = _snapshot_numbers(spark, store)
     batch = counter_totals(deltas)
-    previous = read_counter_store(spark, store)
-    if previous is not None:
-        batch = previous.unionByName(batch).groupBy(*COUNTER).agg(F.sum("total").alias("total"))
+    declared = []
+    if numbers:
+        name, previous = _bucketed_view(spark, f"{store}/snapshot={numbers[-1]}", n)
+        declared.append(name)
+        joined = previous.alias("p").join(batch.alias("b"), on=COUNTER, how="full_outer")
+        batch = joined.select(
+            *COUNTER,
+            (F.coalesce(F.col("p.total"), F.lit(0)) + F.coalesce(F.col("b.total"), F.lit(0))).alias("total"),
+        )
     target = f"{store}/snapshot={(numbers[-1] if numbers else 0) + 1}"
-    batch.write.mode("error").parquet(target)
+    table = f"counter_snapshot_{uuid.uuid4().hex[:12]}"
+    batch.write.bucketBy(n, *COUNTER).sortBy(*COUNTER).option("path", target).saveAsTable(table)
+    for name in declared + [table]:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     return spark.read.parquet(target)
 
 
