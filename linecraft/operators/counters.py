@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import list_subfolders, path_exists
+from linecraft.sources.workspace import list_subfolders, read_marker, write_marker
 
 COUNTER = ["day", "family", "domain"]
 _MICROS_PER_DAY = 86_400_000_000
@@ -45,11 +45,12 @@ def _snapshot_numbers(spark: SparkSession, store: str) -> list[int]:
 
 def _store_buckets(spark: SparkSession, store: str, default: int | None) -> int:
     """Bucket count of a store's snapshots, recorded once when the store is created."""
-    layout = f"{store}/_layout"
-    if path_exists(spark, layout):
-        return int(spark.read.json(layout).first()["buckets"])
+    layout = f"{store}/_buckets"
+    recorded = read_marker(spark, layout)
+    if recorded is not None:
+        return int(recorded)
     n = default or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.json(layout)
+    write_marker(spark, layout, str(n))
     return n
 
 

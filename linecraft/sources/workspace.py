@@ -79,3 +79,26 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 text file (fails if it exists); for layout facts, not data."""
+    fs, hadoop_path = _fs_path(spark, path)
+    stream = fs.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file written by ``write_marker``, or None when absent."""
+    fs, hadoop_path = _fs_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hadoop_path), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
