@@ -51,7 +51,8 @@ def absolute_value_writer(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending a batch's changed rows with its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
 
@@ -70,20 +71,51 @@ def run_absolute_aggregation(aggregated: DataFrame, out: str, checkpoint: str,
     run_until_caught_up(query)
 
 
+def _newest_compaction(spark: SparkSession, path: str) -> int | None:
+    numbers = [int(name.split("=", 1)[1]) for name in list_subfolders(spark, f"{path}_compacted")
+               if name.startswith("upto=")]
+    complete = [n for n in numbers if path_exists(spark, f"{path}_compacted/upto={n}/_SUCCESS")]
+    return max(complete, default=None)
+
+
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema_ddl: str) -> DataFrame:
     """Current value per key: the row written by the highest batch id.
 
-    ``schema_ddl`` describes the stored rows (without ``batch_id``) so that an
-    empty output still reads as an empty table with the right columns.
+    Reads the newest compaction (if any) plus only the log partitions of later
+    batches, which the batch-id partition filter prunes. ``schema_ddl``
+    describes the stored rows (without ``batch_id``) so that an empty output
+    still reads as an empty table with the right columns.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema_ddl)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(f"{schema_ddl}, batch_id bigint").parquet(path)
+    upto = _newest_compaction(spark, path)
+    if upto is not None:
+        base = (spark.read.schema(schema_ddl).parquet(f"{path}_compacted/upto={upto}")
+                .withColumn("batch_id", F.lit(upto).cast("bigint")))
+        stored = base.unionByName(stored.where(F.col("batch_id") > upto))
     values = [c for c in stored.columns if c not in keys and c != "batch_id"]
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return stored.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_current(spark: SparkSession, path: str, keys: Sequence[str], schema_ddl: str) -> int | None:
+    """Store the current values up to the newest logged batch as ``<path>_compacted/upto=N``.
+
+    Later reads start from that folder and read only newer log partitions, so
+    reading stays proportional to the keys plus recent changes. Nothing is
+    deleted; returns N, or None when there is nothing logged.
+    """
+    if not path_exists(spark, path):
+        return None
+    newest = spark.read.schema(f"{schema_ddl}, batch_id bigint").parquet(path).agg(F.max("batch_id")).first()[0]
+    if newest is None or newest == _newest_compaction(spark, path):
+        return newest
+    current = read_current(spark, path, keys, schema_ddl)
+    current.write.mode("error").parquet(f"{path}_compacted/upto={newest}")
+    return newest
+
+
 def latest_complete_snapshot(spark: SparkSession, root: str, below: int | None = None) -> str | None:
     """Folder of the newest completed snapshot ``root/batch=N/attempt=*`` (N < ``below``)."""
     numbers = sorted(

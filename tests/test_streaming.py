@@ -67,3 +67,23 @@ def test_dividend_stream_restart_equals_batch(spark, data_root, tmp_path):
         str(tmp_path), f"{data_dir}/price_lines.parquet",
         lambda landing: jobs.stream_dividend_closes(spark, landing, dividends, root, max_files_per_trigger=1))
     assert spark_rows(got) == spark_rows(prices.dividend_day_closes(spark, data_dir))
+
+
+def test_compaction_keeps_current_values(spark, data_root, tmp_path):
+    from linecraft.streaming.common import compact_current, read_current
+
+    data_dir = f"{data_root}/odd"
+    root = str(tmp_path / "job")
+    schema = "day string, family string, domain string, total bigint"
+    keys = ["day", "family", "domain"]
+
+    def run(landing):
+        got = jobs.stream_hit_counters(spark, landing, root, max_files_per_trigger=1)
+        compact_current(spark, f"{root}/totals", keys, schema)
+        return got
+
+    got = stream_with_restart(str(tmp_path), f"{data_dir}/hit_deltas.parquet", run)
+    expected = counters.daily_domain_hit_counters(spark, data_dir)
+    assert spark_rows(got) == spark_rows(expected)
+    assert spark_rows(read_current(spark, f"{root}/totals", keys, schema)) == spark_rows(expected)
+    assert os.path.isdir(os.path.join(root, "totals_compacted"))
