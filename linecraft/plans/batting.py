@@ -36,7 +36,14 @@ from linecraft.functions.fields import (
 from linecraft.operators.groups import group_leaders, group_max, group_rows, sum_by
 from linecraft.plans.common import Split, write_rejects
 from linecraft.sources.lines import read_line_table
-from linecraft.sources.sinks import read_runs, run_folder, write_key_value, write_per_input, write_run
+from linecraft.sources.sinks import (
+    read_lines_output,
+    read_runs,
+    run_folder,
+    write_key_value,
+    write_per_input,
+    write_run,
+)
 from linecraft.sources.tables import load_staging_table, replace_table
 from linecraft.sources.workspace import materialize, new_run_dir, path_exists, work_root
 
@@ -313,7 +320,7 @@ def runs_per_year_text_lines(spark: SparkSession, data_dir: str, out: str | None
     out = out or new_run_dir(spark, "runs_per_year_lines")
     totals = yearly_runs(batting_lines(spark, data_dir)).good
     write_key_value(totals.orderBy("year"), "year", "total_runs", f"{out}/lines")
-    return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
+    return read_lines_output(spark, f"{out}/lines")
 
 
 def runs_per_year_per_file(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

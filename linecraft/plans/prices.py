@@ -199,11 +199,21 @@ FROM f WHERE len(f) >= 2 AND f[2] <> '' AND f[2] <> 'stock_symbol'
 
 def prices_by_initial(spark: SparkSession, data_dir: str, out: str | None = None,
                       buckets: int = BUCKETS) -> DataFrame:
-    """File price lines into initial-letter buckets, each bucket's files sorted by symbol."""
+    """File price lines into initial-letter buckets, each bucket's files sorted by symbol.
+
+    Returns the written bucket files read back as ``(bucket, symbol, line)``:
+    the bucket comes from each file's folder and the symbol from its line, so
+    the lines are written once and never copied a second time.
+    """
     out = out or new_run_dir(spark, "prices_by_initial")
-    rows = materialize(bucketed_prices(price_lines(spark, data_dir), buckets).good, f"{out}/_result")
+    rows = bucketed_prices(price_lines(spark, data_dir), buckets).good
     write_sorted_buckets(rows, "bucket", "symbol", "line", f"{out}/buckets")
-    return rows
+    written = spark.read.text(f"{out}/buckets", lineSep="\n")
+    return written.select(
+        F.col("bucket").cast("int").alias("bucket"),
+        field(split_fields("value", ","), 1).alias("symbol"),
+        F.col("value").alias("line"),
+    )
 
 
 BUCKET_LINE_COUNTS_SQL = """

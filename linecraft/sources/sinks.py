@@ -2,7 +2,8 @@
 
 Text output is written with the plain text writer, not the CSV writer, which
 would trim and quote fields. Nulls are written as empty text so that a null in
-the middle of a row does not silently drop a separator.
+the middle of a row does not silently drop a separator. Lines end with LF and
+are read back split at LF only, so a carriage return inside a value survives.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def read_lines_output(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text output written by ``write_lines``: the newest generation if any."""
     newest = _newest_generation(spark, path)
     target = f"{path}/generation={newest}" if newest else path
-    return spark.read.text(target).withColumnRenamed("value", "line")
+    return spark.read.text(target, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def write_key_value(df: DataFrame, key: str, value: str, path: str) -> str:
@@ -84,7 +85,7 @@ def read_runs(spark: SparkSession, root: str) -> DataFrame:
     form, taken from each file's path.
     """
     return (
-        spark.read.option("recursiveFileLookup", True).text(root)
+        spark.read.option("recursiveFileLookup", True).text(root, lineSep="\n")
         .select(
             F.regexp_extract(F.col("_metadata.file_path"), _RUN_FOLDER_PATTERN, 1).alias("run"),
             F.col("value").alias("line"),
