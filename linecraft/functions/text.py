@@ -35,12 +35,21 @@ def split_lines(body: ColumnOrName) -> Column:
     A terminator at the very end of the body does not start another line and
     an empty body has no lines, as a line reader sees a file.
     """
-    b = _col(body)
-    parts = F.split(b, _LINE_BREAK, -1)
+    return trim_last_line(body, line_parts(body))
+
+
+def line_parts(body: ColumnOrName) -> Column:
+    """The body split at every line break, keeping a last empty piece (see ``trim_last_line``)."""
+    return F.split(_col(body), _LINE_BREAK, -1)
+
+
+def trim_last_line(body: ColumnOrName, parts: ColumnOrName) -> Column:
+    """Drop the empty piece after a final terminator; an empty body has no lines."""
+    b, p = _col(body), _col(parts)
     return (
         F.when(b == "", F.array().cast("array<string>"))
-        .when(b.rlike(_ENDS_WITH_BREAK), F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
+        .when(b.rlike(_ENDS_WITH_BREAK), F.slice(p, 1, F.size(p) - 1))
+        .otherwise(p)
     )
 
 

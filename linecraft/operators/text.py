@@ -34,10 +34,10 @@ def explode_postings(df: DataFrame, text: str = "line") -> DataFrame:
     Every later token gives one pair; repeated terms and lines repeat pairs.
     Empty and URL-only lines give nothing.
     """
-    toks = tokens(text)
-    return df.select(
-        F.get(toks, 0).alias("url"),
-        F.explode(F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))).alias("term"),
+    toks = df.select(tokens(text).alias("toks"))
+    return toks.select(
+        F.get("toks", 0).alias("url"),
+        F.explode(F.slice("toks", 2, F.greatest(F.size("toks") - 1, F.lit(0)))).alias("term"),
     ).select("term", "url")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.functions.text import lines_with_terminators, split_lines
+from linecraft.functions.text import line_parts, lines_with_terminators, trim_last_line
 
 LINE_TABLE_COLUMNS = ("file", "line_no", "line")
 
@@ -54,7 +54,8 @@ def lines_of(files: DataFrame, path: str = "path", body: str = "body") -> DataFr
     A terminator at the very end of a body starts no extra line, and an empty
     body has no lines. Empty lines inside a body are rows.
     """
-    return files.select(F.col(path).alias("path"), F.explode(split_lines(body)).alias("line"))
+    parts = files.select(F.col(path).alias("path"), F.col(body).alias("body"), line_parts(body).alias("parts"))
+    return parts.select("path", F.explode(trim_last_line("body", "parts")).alias("line"))
 
 
 def lines_with_offsets(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
