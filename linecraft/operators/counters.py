@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import list_subfolders, read_marker, write_marker
+from linecraft.sources.workspace import list_subfolders, partitions_for, read_marker, write_marker
 
 COUNTER = ["day", "family", "domain"]
 _MICROS_PER_DAY = 86_400_000_000
@@ -43,13 +43,16 @@ def _snapshot_numbers(spark: SparkSession, store: str) -> list[int]:
                   if name.startswith("snapshot="))
 
 
-def _store_buckets(spark: SparkSession, store: str, default: int | None) -> int:
-    """Bucket count of a store's snapshots, recorded once when the store is created."""
+def _store_buckets(spark: SparkSession, store: str, default: int | None, first: DataFrame) -> int:
+    """Bucket count of a store's snapshots, recorded once when the store is created.
+
+    Without an explicit count it is sized from the first batch of increments.
+    """
     layout = f"{store}/_buckets"
     recorded = read_marker(spark, layout)
     if recorded is not None:
         return int(recorded)
-    n = default or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = default or partitions_for(first)
     write_marker(spark, layout, str(n))
     return n
 
@@ -85,7 +88,7 @@ def increment_counters(spark: SparkSession, deltas: DataFrame, store: str,
     joined to the batch sums on the counter, so only the batch is shuffled:
     the stored counters are never re-partitioned, however large the store.
     """
-    n = _store_buckets(spark, store, buckets)
+    n = _store_buckets(spark, store, buckets, deltas)
     numbers = _snapshot_numbers(spark, store)
     batch = counter_totals(deltas)
     declared = []

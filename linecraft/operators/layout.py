@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import initial_bucket
+from linecraft.sources.workspace import partitions_for
 
 
 def bucket_by_initial(df: DataFrame, key: str, buckets: int = 26, alias: str = "bucket") -> DataFrame:
@@ -20,6 +21,7 @@ def write_sorted_buckets(
     line: str,
     path: str,
     split_hot_buckets: bool = True,
+    partitions: int | None = None,
 ) -> str:
     """Write only ``line`` into one folder per non-empty bucket, sorted by ``key``.
 
@@ -28,12 +30,11 @@ def write_sorted_buckets(
     into several sorted part files; reading a bucket's files in name order
     gives its lines in key order. Without it every bucket is written by a
     single task as a single file, which is only sensible when no bucket is
-    large. Empty buckets get no folder.
+    large. Empty buckets get no folder. ``partitions`` fixes the number of
+    range partitions; by default it follows the data size.
     """
-    spark = df.sparkSession
     if split_hot_buckets:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = df.repartitionByRange(parts, bucket, key)
+        laid_out = df.repartitionByRange(partitions or partitions_for(df), bucket, key)
     else:
         laid_out = df.repartition(bucket)
     (

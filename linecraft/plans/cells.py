@@ -22,7 +22,7 @@ from linecraft.operators.cells import (
 )
 from linecraft.operators.groups import distinct_count_by
 from linecraft.operators.ranking import rank_distinct
-from linecraft.sources.workspace import new_run_dir
+from linecraft.sources.workspace import new_run_dir, partitions_for
 
 PROFILE_QUALIFIERS = ["email", "phone", "name"]
 
@@ -133,9 +133,10 @@ def batched_cell_merges(spark: SparkSession, data_dir: str, batches: int = 10,
     put it holds.
     """
     root = root or new_run_dir(spark, "batched_cell_merges")
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raw = cell_puts(spark, data_dir)
+    n = buckets or partitions_for(raw)
     prefix = f"cell_merge_{uuid.uuid4().hex[:12]}"
-    puts = assign_batches(cell_puts(spark, data_dir), batches)
+    puts = assign_batches(raw, batches)
     (puts.repartition(n, *CELL).write.partitionBy("batch").bucketBy(n, *CELL).sortBy(*CELL)
      .option("path", f"{root}/puts_by_batch").saveAsTable(f"{prefix}_puts"))
     tables = [f"{prefix}_puts"]

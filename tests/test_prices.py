@@ -111,7 +111,7 @@ def test_hot_bucket_is_split_into_sorted_runs(spark, scratch_dir):
         [(s, f"X,{s},2020-01-02,1,2,1,1,100,1.00") for s in reversed(symbols)], "symbol string, line string")
     rows = bucket_by_initial(rows, "symbol")
     path = scratch_dir.removeprefix("file:") + "/buckets"
-    write_sorted_buckets(rows, "bucket", "symbol", "line", path)
+    write_sorted_buckets(rows, "bucket", "symbol", "line", path, partitions=8)
     hot = os.path.join(path, "bucket=0")
     parts = sorted(p for p in os.listdir(hot) if p.startswith("part-"))
     assert len(parts) > 1
