@@ -121,3 +121,27 @@ def test_unpivot_rows_to_puts(spark):
     puts = sorted(tuple(r) for r in unpivot_rows(rows, "name", "info", ["email", "phone"]).collect())
     assert puts == [("user1", "info", "email", 1, 1, "a@x.example"), ("user1", "info", "phone", 1, 1, "555"),
                     ("user2", "info", "phone", 2, 2, "556")]
+
+
+def test_partition_counts_follow_data_size(spark, sf_small):
+    from linecraft.sources.workspace import estimated_bytes, partitions_for
+
+    lines = batting.batting_lines(spark, sf_small)
+    assert estimated_bytes(lines) > 0
+    assert partitions_for(lines) == 1
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(lines, target_bytes=1) == cap
+
+
+def test_markers_and_stream_paths(spark, scratch_dir):
+    from linecraft.sources.workspace import read_marker, write_marker
+    from linecraft.streaming.common import as_stream_path
+
+    marker = f"{scratch_dir}/_buckets"
+    assert read_marker(spark, marker) is None
+    write_marker(spark, marker, "16")
+    assert read_marker(spark, marker) == "16"
+    with pytest.raises(Exception):
+        write_marker(spark, marker, "8")
+    assert as_stream_path("/data/hit_deltas.parquet") == "/data/hit_deltas.parque[t]"
+    assert as_stream_path("/data/landing") == "/data/landing"
