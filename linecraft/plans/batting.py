@@ -40,6 +40,7 @@ from linecraft.sources.sinks import (
     read_lines_output,
     read_runs,
     run_folder,
+    sorted_for_output,
     write_key_value,
     write_per_input,
     write_run,
@@ -311,7 +312,7 @@ def runs_per_year(spark: SparkSession, data_dir: str, out: str | None = None) ->
     split = yearly_runs(batting_lines(spark, data_dir))
     result = materialize(split.good, f"{out}/_result")
     write_rejects(split.bad, f"{out}/rejects")
-    write_key_value(result.orderBy("year"), "year", "total_runs", f"{out}/lines")
+    write_key_value(sorted_for_output(result, "year"), "year", "total_runs", f"{out}/lines")
     return result
 
 
@@ -319,7 +320,7 @@ def runs_per_year_text_lines(spark: SparkSession, data_dir: str, out: str | None
     """Write the yearly totals as ``year<TAB>total`` lines and read the lines back."""
     out = out or new_run_dir(spark, "runs_per_year_lines")
     totals = yearly_runs(batting_lines(spark, data_dir)).good
-    write_key_value(totals.orderBy("year"), "year", "total_runs", f"{out}/lines")
+    write_key_value(sorted_for_output(totals, "year"), "year", "total_runs", f"{out}/lines")
     return read_lines_output(spark, f"{out}/lines")
 
 

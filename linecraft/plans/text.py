@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linecraft.operators.groups import distinct_count_by, group_leaders, top_by_count
 from linecraft.operators.text import explode_tokens, word_count as count_words
 from linecraft.sources.lines import lines_of, lines_with_offsets as offsets_of, read_text_files
-from linecraft.sources.sinks import ingest_once, write_key_value
+from linecraft.sources.sinks import ingest_once, sorted_for_output, write_key_value
 from linecraft.sources.workspace import materialize, new_run_dir, work_root
 
 _TOKENS_SQL = "list_filter(regexp_split_to_array(body, '[ \\t\\n\\r\\f]+'), lambda t: t <> '')"
@@ -40,7 +40,7 @@ SELECT word, count(*) AS count FROM (SELECT unnest({_TOKENS_SQL}) AS word FROM t
 
 def write_word_count(counts: DataFrame, path: str) -> str:
     """Write ``word<TAB>count`` lines sorted by word into a new folder (fails if it exists)."""
-    return write_key_value(counts.orderBy("word"), "word", "count", path)
+    return write_key_value(sorted_for_output(counts, "word"), "word", "count", path)
 
 
 def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

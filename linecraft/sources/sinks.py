@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import list_subfolders, path_exists
+from linecraft.sources.workspace import list_subfolders, partitions_for, path_exists
 
 # The folder layout of a stored run: year/month/day/hour/minute/second.
 RUN_FOLDER_FORMAT = "%Y/%m/%d/%H/%M/%S"
@@ -58,6 +58,18 @@ def read_lines_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(target, lineSep="\n").withColumnRenamed("value", "line")
 
 
+def sorted_for_output(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` globally sorted by ``columns`` for writing in order.
+
+    When Spark estimates the data fits one task, it is sorted as a single
+    partition, which saves the sampling job of a range-partitioned sort;
+    larger data is range-partitioned and sorted by many tasks.
+    """
+    if partitions_for(df) == 1:
+        return df.coalesce(1).sortWithinPartitions(*columns)
+    return df.orderBy(*columns)
+
+
 def write_key_value(df: DataFrame, key: str, value: str, path: str) -> str:
     """Write ``key<TAB>value`` lines to a new folder, failing if it exists."""
     return write_lines(df, [key, value], path, "\t")

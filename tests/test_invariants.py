@@ -145,3 +145,15 @@ def test_markers_and_stream_paths(spark, scratch_dir):
         write_marker(spark, marker, "8")
     assert as_stream_path("/data/hit_deltas.parquet") == "/data/hit_deltas.parque[t]"
     assert as_stream_path("/data/landing") == "/data/landing"
+
+
+def test_written_word_count_is_sorted(spark, sf_mid, scratch_dir):
+    out = scratch_dir.removeprefix("file:")
+    text.word_count(spark, sf_mid, out=scratch_dir)
+    lines = []
+    for part in sorted(p for p in os.listdir(f"{out}/lines") if p.startswith("part-")):
+        with open(f"{out}/lines/{part}", encoding="utf-8", newline="\n") as fh:
+            lines.extend(fh.read().split("\n")[:-1])
+    words = [line.split("\t")[0] for line in lines]
+    assert words == sorted(words, key=lambda w: w.encode("utf-8"))
+    assert len(words) == text.word_count(spark, sf_mid).count()
