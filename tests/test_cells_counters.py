@@ -130,3 +130,18 @@ def test_batched_merges_with_fewer_puts_than_batches(spark, scratch_dir):
         .select(*PUT_COLUMNS).write.parquet(f"{data}/cell_puts.parquet")
     got = sorted(tuple(r) for r in cells.batched_cell_merges(spark, data, batches=10).collect())
     assert got == [("u1", "info", "email", "b", 3, 2, 3), ("u2", "info", "name", "c", None, 3, 6)]
+
+
+def test_both_merge_forms_give_newest_per_cell(spark, data_root):
+    from linecraft.operators.cells import keep_newer, latest_cells, merge_newest
+
+    puts = cells.cell_puts(spark, f"{data_root}/odd")
+    first, second = puts.where(F.col("seq") % 2 == 0), puts.where(F.col("seq") % 2 == 1)
+    stored = merge_newest(None, first, tag=F.lit(0))
+    by_union = merge_newest(stored, second, tag=F.lit(1))
+    by_join = keep_newer(stored, latest_cells(second).withColumn("batch", F.lit(1)))
+    expected = spark_rows(latest_cells(puts))
+    drop_batch = lambda df: df.select("row_key", "family", "qualifier", "value", "version", "seq")
+    assert spark_rows(drop_batch(by_union)) == expected
+    assert spark_rows(drop_batch(by_join)) == expected
+    assert spark_rows(by_union) == spark_rows(by_join.select(*by_union.columns))
