@@ -97,7 +97,8 @@ def apply_arrival_days_in_order(spark: SparkSession, deltas: DataFrame, out: str
     full totals as ``out/totals/batch_date=D`` and the counters it changed as
     ``out/changed/batch_date=D``. One job per day: meant for applying new days
     as they arrive, while ``counter_snapshots_by_arrival_day`` rebuilds a whole
-    history in one pass.
+    history in one pass. Only the list of arrival dates (one value per day)
+    reaches the driver.
     """
     dated = deltas.withColumn("batch_date", utc_date("arrived"))
     filed = f"{out}/by_day"
