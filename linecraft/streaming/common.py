@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,17 +58,42 @@ def absolute_value_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` state partitions for a stateful query started inside the block.
+
+    A streaming query copies the session configuration when it starts and
+    records its state partition count in its checkpoint at the first run, so
+    the caller's setting is restored right after the start.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_absolute_aggregation(aggregated: DataFrame, out: str, checkpoint: str,
-                             name: str | None = None) -> None:
-    """Run a streaming aggregation, storing absolute values of changed keys after each batch."""
-    query = (
+                             name: str | None = None, state_partitions: int | None = None) -> None:
+    """Run a streaming aggregation, storing absolute values of changed keys after each batch.
+
+    ``state_partitions`` fixes the number of state-store partitions at the
+    query's first run (the session's shuffle partition count by default).
+    """
+    writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(absolute_value_writer(out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .queryName(name or f"absolute-{uuid.uuid4().hex[:8]}")
-        .start()
     )
+    with _state_partitions(aggregated.sparkSession, state_partitions):
+        query = writer.start()
     run_until_caught_up(query)
 
 

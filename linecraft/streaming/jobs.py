@@ -23,7 +23,7 @@ from linecraft.operators.joins import broadcast_if_small
 from linecraft.operators.text import explode_postings, explode_tokens, index_from_counts
 from linecraft.plans.batting import typed_batting
 from linecraft.plans.prices import dividend_days, dividend_lines, full_price_rows
-from linecraft.sources.workspace import new_run_dir
+from linecraft.sources.workspace import new_run_dir, partitions_for
 from linecraft.streaming.common import (
     latest_complete_snapshot,
     read_current,
@@ -37,10 +37,16 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
     return root or new_run_dir(spark, job)
 
 
+def _sized(spark: SparkSession, source: str) -> int:
+    """State partitions for a one-shot run over a stored table, from the table's size."""
+    return partitions_for(spark.read.parquet(source))
+
+
 # --- counters and counts --------------------------------------------------------
 
 def stream_hit_counters(spark: SparkSession, source: str, root: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Day and domain counters from a stream of increments; late increments still count.
 
     No watermark: an increment months after its day must still be added, so
@@ -48,49 +54,61 @@ def stream_hit_counters(spark: SparkSession, source: str, root: str,
     """
     deltas = stream_table(spark, source, max_files_per_trigger)
     totals = deltas.groupBy(*COUNTER).agg(F.sum(F.col("delta").cast("bigint")).alias("total"))
-    run_absolute_aggregation(totals, f"{root}/totals", f"{root}/checkpoint")
+    run_absolute_aggregation(totals, f"{root}/totals", f"{root}/checkpoint",
+                             state_partitions=state_partitions)
     return read_current(spark, f"{root}/totals", COUNTER,
                         "day string, family string, domain string, total bigint")
 
 
 def streaming_hit_counters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hit counters kept current from the ``hit_deltas`` stream."""
-    return stream_hit_counters(spark, f"{data_dir}/hit_deltas.parquet", _root(spark, root, "stream_counters"))
+    source = f"{data_dir}/hit_deltas.parquet"
+    return stream_hit_counters(spark, source, _root(spark, root, "stream_counters"),
+                               state_partitions=_sized(spark, source))
 
 
 def stream_word_count(spark: SparkSession, source: str, root: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      state_partitions: int | None = None) -> DataFrame:
     """Word counts from a stream of whole files ``(path, body)``."""
     files = stream_table(spark, source, max_files_per_trigger)
     counts = explode_tokens(files, "body", alias="word").groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
-    run_absolute_aggregation(counts, f"{root}/counts", f"{root}/checkpoint")
+    run_absolute_aggregation(counts, f"{root}/counts", f"{root}/checkpoint",
+                             state_partitions=state_partitions)
     return read_current(spark, f"{root}/counts", ["word"], "word string, count bigint")
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Word counts kept current from the ``text_files`` stream."""
-    return stream_word_count(spark, f"{data_dir}/text_files.parquet", _root(spark, root, "stream_words"))
+    source = f"{data_dir}/text_files.parquet"
+    return stream_word_count(spark, source, _root(spark, root, "stream_words"),
+                             state_partitions=_sized(spark, source))
 
 
 def stream_shell_counts(spark: SparkSession, source: str, root: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Accounts per shell from a stream of account lines; '' and null are separate shells."""
     lines = stream_table(spark, source, max_files_per_trigger)
     shell = field(split_fields("line", ":"), 6)
     shells = lines.select(F.when(shell != "\\N", shell).alias("shell"))
     counts = shells.groupBy("shell").agg(F.count(F.lit(1)).alias("count"))
-    run_absolute_aggregation(counts, f"{root}/counts", f"{root}/checkpoint")
+    run_absolute_aggregation(counts, f"{root}/counts", f"{root}/checkpoint",
+                             state_partitions=state_partitions)
     return read_current(spark, f"{root}/counts", ["shell"], "shell string, count bigint")
 
 
 def streaming_shell_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Shell counts kept current from the ``passwd_lines`` stream."""
-    return stream_shell_counts(spark, f"{data_dir}/passwd_lines.parquet", _root(spark, root, "stream_shells"))
+    source = f"{data_dir}/passwd_lines.parquet"
+    return stream_shell_counts(spark, source, _root(spark, root, "stream_shells"),
+                               state_partitions=_sized(spark, source))
 
 
 def stream_inverted_index(spark: SparkSession, source: str, root: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          state_partitions: int | None = None) -> DataFrame:
     """Term-to-URL index from a stream of listing lines.
 
     The state holds one count per distinct (term, URL), not whole URL lists,
@@ -99,20 +117,24 @@ def stream_inverted_index(spark: SparkSession, source: str, root: str,
     """
     lines = stream_table(spark, source, max_files_per_trigger)
     counts = explode_postings(lines).groupBy("term", "url").agg(F.count(F.lit(1)).alias("n"))
-    run_absolute_aggregation(counts, f"{root}/counts", f"{root}/checkpoint")
+    run_absolute_aggregation(counts, f"{root}/counts", f"{root}/checkpoint",
+                             state_partitions=state_partitions)
     current = read_current(spark, f"{root}/counts", ["term", "url"], "term string, url string, n bigint")
     return index_from_counts(current)
 
 
 def streaming_inverted_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The listing index kept current from the ``listing_lines`` stream."""
-    return stream_inverted_index(spark, f"{data_dir}/listing_lines.parquet", _root(spark, root, "stream_index"))
+    source = f"{data_dir}/listing_lines.parquet"
+    return stream_inverted_index(spark, source, _root(spark, root, "stream_index"),
+                                 state_partitions=_sized(spark, source))
 
 
 # --- cells ----------------------------------------------------------------------
 
 def stream_latest_cells(spark: SparkSession, source: str, root: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Current value of every cell from a stream of puts, whatever their arrival order.
 
     The state keeps the newest put per cell (``max_by`` on the recency key),
@@ -121,14 +143,17 @@ def stream_latest_cells(spark: SparkSession, source: str, root: str,
     puts = stream_table(spark, source, max_files_per_trigger)
     newest = puts.groupBy(*CELL).agg(F.max_by(F.struct("value", "version", "seq"), recency()).alias("p"))
     flat = newest.select(*CELL, "p.value", "p.version", "p.seq")
-    run_absolute_aggregation(flat, f"{root}/cells", f"{root}/checkpoint")
+    run_absolute_aggregation(flat, f"{root}/cells", f"{root}/checkpoint",
+                             state_partitions=state_partitions)
     return read_current(spark, f"{root}/cells", CELL,
                         "row_key string, family string, qualifier string, value string, version bigint, seq bigint")
 
 
 def streaming_latest_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Current cell values kept up to date from the ``cell_puts`` stream."""
-    return stream_latest_cells(spark, f"{data_dir}/cell_puts.parquet", _root(spark, root, "stream_cells"))
+    source = f"{data_dir}/cell_puts.parquet"
+    return stream_latest_cells(spark, source, _root(spark, root, "stream_cells"),
+                               state_partitions=_sized(spark, source))
 
 
 # --- dividend closes (stateless, exactly-once file sink) ------------------------

@@ -87,3 +87,11 @@ def test_compaction_keeps_current_values(spark, data_root, tmp_path):
     assert spark_rows(got) == spark_rows(expected)
     assert spark_rows(read_current(spark, f"{root}/totals", keys, schema)) == spark_rows(expected)
     assert os.path.isdir(os.path.join(root, "totals_compacted"))
+
+
+def test_state_partitions_leave_session_setting_alone(spark, data_root, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = jobs.stream_shell_counts(spark, f"{data_root}/odd/passwd_lines.parquet", str(tmp_path / "job"),
+                                   state_partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark_rows(got) == spark_rows(accounts.shell_user_counts(spark, f"{data_root}/odd"))
