@@ -157,3 +157,16 @@ def test_written_word_count_is_sorted(spark, sf_mid, scratch_dir):
     words = [line.split("\t")[0] for line in lines]
     assert words == sorted(words, key=lambda w: w.encode("utf-8"))
     assert len(words) == text.word_count(spark, sf_mid).count()
+
+
+def test_per_input_outputs_get_one_folder_each(spark, scratch_dir):
+    from linecraft.sources.sinks import write_per_input
+
+    df = spark.createDataFrame([("dir/a.csv", 1996, 10), ("dir/a.csv", 1997, 3), ("other/b.csv", 1996, 7)],
+                               "file string, year int, total_runs bigint")
+    path = f"{scratch_dir}/by_file"
+    write_per_input(df, "file", path)
+    folders = sorted(p for p in os.listdir(path.removeprefix("file:")) if p.startswith("file="))
+    assert len(folders) == 2
+    back = spark.read.parquet(path)
+    assert spark_rows(back.select("file", "year", "total_runs")) == spark_rows(df)
