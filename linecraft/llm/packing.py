@@ -13,9 +13,9 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
 import zlib
 from collections import defaultdict, deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,47 +28,22 @@ from linecraft.sources.workspace import materialize, new_run_dir
 
 SEQUENCE_TOKENS = 2048
 #: Groups of large lengths; a length is large from this part of a sequence on.
-GROUPS = 200
+GROUPS = 800
 LARGE_FROM = 8
 SEPARATOR_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
 #: The split pattern that belongs to the vocabulary file.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A token can't cross a space before a visible character, so texts are encoded and cached between those.
-_BOUNDARY = re.compile(r" (?=\S)")
-_CACHED_CHUNKS = 300_000
-
-
-class TokenEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes; special tokens' strings are plain text."""
-
-    def __init__(self, folder: str):
-        import tiktoken
-
-        with open(os.path.join(folder, TOKENIZER_FILE), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.cache: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        first, *rest = _BOUNDARY.split(text)
-        cache, parts = self.cache, [np.array(self.encode(first), dtype="<u4").tobytes()]
-        if len(cache) > _CACHED_CHUNKS:
-            cache.clear()
-        for chunk in rest:
-            found = cache.get(chunk)
-            if found is None:
-                found = np.array(self.encode(" " + chunk), dtype="<u4").tobytes()
-                if len(chunk) < 40:
-                    cache[chunk] = found
-            parts.append(found)
-        return b"".join(parts)
-
 
 @functools.lru_cache(maxsize=2)
-def _encoder(folder: str) -> TokenEncoder:
-    return TokenEncoder(folder)
+def text_encoder(folder: str) -> Callable[[str], list[int]]:
+    """Token ids of a whole text; the strings of special tokens are ordinary text."""
+    import tiktoken
+
+    with open(os.path.join(folder, TOKENIZER_FILE), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_dir: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -78,11 +53,11 @@ def tokenized_pieces(documents: DataFrame, tokenizer_dir: str, tokens: int = SEQ
     full. A null text counts as empty: one piece that holds the separator.
     """
     def cut(batches):
-        encode, end = _encoder(tokenizer_dir), np.array([SEPARATOR_ID], dtype="<u4").tobytes()
+        encode = text_encoder(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = memoryview(encode(text or "") + end)
+                ids = memoryview(np.array([*encode(text or ""), SEPARATOR_ID], dtype="<u4").tobytes())
                 total, at, piece = len(ids) // 4, 0, 0
                 while at < total:
                     to = at + ((total - at) % tokens or tokens)
@@ -145,16 +120,17 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, groups
     # Configurations: the largest size left, filled up as far as the other sizes can.
     last = None
     while number:
-        sizes = np.array(sorted(number))
-        if last is None:
-            last = _fillings(sizes, capacity)
-        config = defaultdict(int, {int(sizes[-1]): 1})
-        rest = capacity - int(sizes[-1])
-        while rest and not last[rest]:
-            rest -= 1
-        while rest > 0:
-            config[int(last[rest])] += 1
-            rest -= int(last[rest])
+        config = None
+        while not config or any(s not in number for s in config):
+            if config or last is None:  # a size that the fillings use has run out
+                last = _fillings(np.array(sorted(number)), capacity)
+            largest = max(number)
+            config, rest = defaultdict(int, {largest: 1}), capacity - largest
+            while not last[rest]:
+                rest -= 1
+            while rest > 0:
+                config[int(last[rest])] += 1
+                rest -= int(last[rest])
         times = min(number[s] // n for s, n in config.items())
         if not times:  # fewer are left than the configuration takes
             config = {s: min(n, number[s]) for s, n in config.items()}
@@ -190,7 +166,6 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, groups
             number[s] -= n * times
             if not number[s]:
                 del number[s]
-                last = None
 
     # Best fit: small pieces, longest first, into the least room that takes them.
     rooms = sum(1 << r for r in free)
