@@ -1,9 +1,9 @@
 """Jaccard self-join of documents over word n-grams, by T-occurrence search.
 
-Two linked documents share at least one shingle of a short prefix of their sets, once
-all sets are sorted in one global order with frequent shingles last. Every shared prefix
-shingle names a block after the smallest document that has it, and all its documents
-meet there. In a block, a document's inverted lists are searched for the documents that
+Two linked documents share some shingles of a short prefix of their sets, once all sets
+are sorted in one global order with frequent shingles last. Documents with too few
+shared prefix shingles link with nothing. Of the others, every shared shingle names a
+block after the smallest document that has it, and all its documents meet there. In a block, a document's inverted lists are searched for the documents that
 occur in enough of them: short lists are merged, long ones probed by binary search.
 """
 
@@ -26,6 +26,8 @@ SAMPLE_DOCUMENTS = 5_000
 FREQUENT_SHINGLES = 200_000
 #: Documents that one search holds; larger blocks are dealt over pairs of parts.
 BLOCK_DOCUMENTS = 1_000
+#: One in so many shingles of a set, and one more, has to be shared within the prefix.
+COMMON_OF = 32
 #: Lists from this length on are probed instead of merged.
 LONG_LIST = 64
 
@@ -35,6 +37,11 @@ def _least_overlap(size, percent: int):
     return -(-size * percent // 100)
 
 
+def _least_common(size):
+    """Prefix shingles that two linked sets share at least; prefixes are longer by as much, less one."""
+    return (size + COMMON_OF) // COMMON_OF if isinstance(size, int) else F.floor(size / COMMON_OF) + 1
+
+
 def frequent_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """(sorted hashes, counts) of the shingles that several documents of a bounded sample have."""
     def each(batches):
@@ -61,7 +68,7 @@ def shingle_profiles(documents: DataFrame, words: int, percent: int) -> DataFram
             rows = []
             for hashes in shingle_sets(list(batch["text"]), words):
                 n = len(hashes)
-                keep = n - _least_overlap(n, percent) + 1 if n else 0
+                keep = n - _least_overlap(n, percent) + _least_common(n) if n else 0
                 prefix = hashes
                 if len(frequent) and n:
                     at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
@@ -146,9 +153,14 @@ def jaccard_groups(documents: DataFrame, words: int, percent: int, block_documen
                                                   .where("n > 1").drop("n"), keys)
               .select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
 
-    postings = distinct.select("doc_id", F.explode("prefix").alias("shingle"))
-    first = postings.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).where("block < last")
-    blocks = materialize(postings.join(first.select("shingle", "block"), "shingle").select("block", "doc_id").distinct(),
+    postings = distinct.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
+    several = postings.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    shared = materialize(postings.join(several.select("shingle"), "shingle"), f"{folder}/shared")
+    possible = (shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n"))
+                .where(F.col("n") >= _least_common(F.col("n_shingles"))).select("doc_id"))
+    possible = shared.join(possible, "doc_id", "left_semi")
+    first = possible.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).where("block < last")
+    blocks = materialize(possible.join(first.select("shingle", "block"), "shingle").select("block", "doc_id").distinct(),
                          f"{folder}/blocks")
     searched = _search_tasks(blocks, block_documents)
 
