@@ -29,7 +29,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{12,}=*")
 _DIGIT = re.compile(r"[0-9]")
 
 _BEFORE, _WIDTH, _KERNEL, _FILTERS = 16, 64, 5, 16
@@ -132,18 +132,19 @@ def train_network(windows: list[str], labels: np.ndarray, recall: float = REQUIR
 
 
 def labelled_findings(documents: DataFrame) -> DataFrame:
-    """(window, label) of every candidate: 1 where a fixed pattern covers it, else 0.
+    """(window, label) of every candidate: 1 where a fixed pattern covers any of it, else 0.
 
-    The window starts before the value itself, so that the network sees the same
-    context whether or not a keyword stands there.
+    Each candidate counts twice, once without the text before it, so that the network
+    also learns to tell secrets that no keyword announces.
     """
     def find(batches):
         for batch in batches:
             rows = []
             for text in batch["text"].dropna():
                 known = pattern_spans(text)
-                rows += [(context_window(text, a), int(any(s < b and a < e for _, s, e in known)))
-                         for a, b in candidate_spans(text)]
+                for a, b in candidate_spans(text):
+                    label = int(any(s < b and a < e for _, s, e in known))
+                    rows += [(context_window(text, a), label), (context_window(text[a:a + _WIDTH], 0), label)]
             yield pd.DataFrame(rows, columns=["window", "label"])
 
     return documents.select("text").mapInPandas(find, "window string, label int")
