@@ -67,14 +67,14 @@ def put_cells(spark: SparkSession, puts: DataFrame, store: str) -> DataFrame:
     return spark.read.parquet(store).select(*PUT_COLUMNS)
 
 
-def latest_cells(puts: DataFrame) -> DataFrame:
-    """Current value of every cell: value, version and seq of its newest put.
+def latest_cells(puts: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Current value of every cell (or other ``keys``): value, version and seq of its newest put.
 
     ``max_by`` over the recency key is computed partially on each task, so a
     hot row key sends one candidate per task to its reducer.
     """
     newest = F.max_by(F.struct("value", "version", "seq"), recency())
-    return puts.groupBy(*CELL).agg(newest.alias("p")).select(*CELL, "p.value", "p.version", "p.seq")
+    return puts.groupBy(*keys).agg(newest.alias("p")).select(*keys, "p.value", "p.version", "p.seq")
 
 
 def latest_values(puts: DataFrame, family: str, qualifiers: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import list_subfolders, partitions_for, read_marker, write_marker
+from linecraft.sources.workspace import list_subfolders, path_exists, read_marker, shuffle_partitions, write_marker
 
 COUNTER = ["day", "family", "domain"]
 _MICROS_PER_DAY = 86_400_000_000
@@ -23,9 +23,6 @@ _MICROS_PER_DAY = 86_400_000_000
 # summed by one window task; a counter with more rows is spread over blocks.
 DEFAULT_SEQ_BLOCK = 1 << 20
 
-# Copies of one increment beyond this many are expanded by several tasks.
-DEFAULT_COPIES_PER_TASK = 1 << 20
-
 
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
@@ -43,16 +40,22 @@ def _snapshot_numbers(spark: SparkSession, store: str) -> list[int]:
                   if name.startswith("snapshot="))
 
 
-def _store_buckets(spark: SparkSession, store: str, default: int | None, first: DataFrame) -> int:
+def _newest_complete(spark: SparkSession, store: str, numbers: list[int]) -> int | None:
+    """The newest snapshot whose write was finished; what an interrupted run left is passed over."""
+    return next((n for n in reversed(numbers) if path_exists(spark, f"{store}/snapshot={n}/_SUCCESS")), None)
+
+
+def _store_buckets(spark: SparkSession, store: str, default: int | None) -> int:
     """Bucket count of a store's snapshots, recorded once when the store is created.
 
-    Without an explicit count it is sized from the first batch of increments.
+    Without an explicit count it is the session's number of shuffle partitions;
+    set it for the size the store will grow to.
     """
     layout = f"{store}/_buckets"
     recorded = read_marker(spark, layout)
     if recorded is not None:
         return int(recorded)
-    n = default or partitions_for(first)
+    n = default or shuffle_partitions(spark)
     write_marker(spark, layout, str(n))
     return n
 
@@ -69,10 +72,8 @@ def _bucketed_view(spark: SparkSession, path: str, buckets: int) -> tuple[str, D
 
 def read_counter_store(spark: SparkSession, store: str) -> DataFrame | None:
     """Totals of the newest snapshot in ``store``, or None when it holds none yet."""
-    numbers = _snapshot_numbers(spark, store)
-    if not numbers:
-        return None
-    return spark.read.parquet(f"{store}/snapshot={numbers[-1]}")
+    newest = _newest_complete(spark, store, _snapshot_numbers(spark, store))
+    return None if newest is None else spark.read.parquet(f"{store}/snapshot={newest}")
 
 
 def increment_counters(spark: SparkSession, deltas: DataFrame, store: str,
@@ -88,83 +89,49 @@ def increment_counters(spark: SparkSession, deltas: DataFrame, store: str,
     joined to the batch sums on the counter, so only the batch is shuffled:
     the stored counters are never re-partitioned, however large the store.
     """
-    n = _store_buckets(spark, store, buckets, deltas)
+    n = _store_buckets(spark, store, buckets)
     numbers = _snapshot_numbers(spark, store)
+    newest = _newest_complete(spark, store, numbers)
     batch = counter_totals(deltas)
-    declared = []
-    if numbers:
-        name, previous = _bucketed_view(spark, f"{store}/snapshot={numbers[-1]}", n)
-        declared.append(name)
-        joined = previous.alias("p").join(batch.alias("b"), on=COUNTER, how="full_outer")
-        batch = joined.select(
-            *COUNTER,
-            (F.coalesce(F.col("p.total"), F.lit(0)) + F.coalesce(F.col("b.total"), F.lit(0))).alias("total"),
-        )
-    target = f"{store}/snapshot={(numbers[-1] if numbers else 0) + 1}"
+    target = f"{store}/snapshot={max(numbers, default=0) + 1}"
     table = f"counter_snapshot_{uuid.uuid4().hex[:12]}"
-    batch.write.bucketBy(n, *COUNTER).sortBy(*COUNTER).option("path", target).saveAsTable(table)
-    for name in declared + [table]:
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    declared = [table]
+    try:
+        if newest is not None:
+            name, previous = _bucketed_view(spark, f"{store}/snapshot={newest}", n)
+            declared.append(name)
+            joined = previous.alias("p").join(batch.alias("b"), on=COUNTER, how="full_outer")
+            batch = joined.select(
+                *COUNTER,
+                (F.coalesce(F.col("p.total"), F.lit(0)) + F.coalesce(F.col("b.total"), F.lit(0))).alias("total"),
+            )
+        batch.write.bucketBy(n, *COUNTER).sortBy(*COUNTER).option("path", target).saveAsTable(table)
+    finally:
+        for name in declared:
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     return spark.read.parquet(target)
 
 
-def running_counters(deltas: DataFrame, order: str = "seq", seq_block: int = DEFAULT_SEQ_BLOCK,
-                     copies_per_task: int = DEFAULT_COPIES_PER_TASK) -> DataFrame:
+def running_counters(deltas: DataFrame, order: str = "seq", seq_block: int = DEFAULT_SEQ_BLOCK) -> DataFrame:
     """The value of each counter right after every increment, in ``order``.
 
     One output row per input row, with ``value`` = the sum of the deltas of
     that row and all earlier rows of its counter; k copies of one increment
-    take k consecutive values. The prefix sums are computed without putting a
-    whole counter, or a whole group of copies, in one task:
-
-    1. copies are collapsed into one row with a multiplicity ``k``;
-    2. each counter's rows are cut into blocks of ``seq_block`` order values,
-       and a window sums within each block;
-    3. block totals (a small table) are summed over earlier blocks to give
-       each block's starting value;
-    4. every row adds its block's start, and copies are expanded again; a
-       group of more than ``copies_per_task`` copies is first cut into pieces
-       of at most that many, which are spread over tasks before expanding.
+    take k consecutive values. A counter's rows are cut into blocks of
+    ``seq_block`` order values, so no task holds a whole counter: a window sums
+    within each block, and every row adds the total of the earlier blocks.
     """
-    collapsed = deltas.groupBy(*COUNTER, order, "delta").agg(F.count(F.lit(1)).alias("k"))
-    collapsed = collapsed.select(
-        "*",
-        F.floor(F.col(order) / F.lit(seq_block)).alias("block"),
-        (F.col("k") * F.col("delta")).alias("weight"),
-    )
-    within = Window.partitionBy(*COUNTER, "block").orderBy(order).rowsBetween(
+    blocked = deltas.select(order, *COUNTER, "delta", F.floor(F.col(order) / F.lit(seq_block)).alias("block"))
+    within = Window.partitionBy(*COUNTER, "block").orderBy(order, "delta").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = collapsed.withColumn("through", F.sum("weight").over(within))
-    earlier_blocks = Window.partitionBy(*COUNTER).orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    earlier = Window.partitionBy(*COUNTER).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        collapsed.groupBy(*COUNTER, "block").agg(F.sum("weight").alias("block_total"))
-        .select(*COUNTER, "block",
-                F.coalesce(F.sum("block_total").over(earlier_blocks), F.lit(0)).alias("start"))
-    )
-    placed = local.join(starts, on=COUNTER + ["block"]).select(
-        order, *COUNTER, "delta", "k",
-        (F.col("start") + F.col("through") - F.col("weight")).alias("before"),
-    )
-    return _expand_copies(placed, order, copies_per_task)
-
-
-def _expand_copies(placed: DataFrame, order: str, copies_per_task: int) -> DataFrame:
-    """One row per copy with its value: ``before + i * delta`` for i = 1..k."""
-    size = F.lit(copies_per_task).cast("bigint")
-    small = placed.where(F.col("k") <= size).select(
-        "*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("k"))).alias("i"))
-    pieces = placed.where(F.col("k") > size).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("k") - 1) / size))).alias("piece"))
-    spread = pieces.repartition(order, "piece").select(
-        order, *COUNTER, "delta", "k", "before",
-        F.explode(F.sequence(F.col("piece") * size + 1, F.least(F.col("k"), (F.col("piece") + 1) * size)))
-        .alias("i"),
+        blocked.groupBy(*COUNTER, "block").agg(F.sum("delta").alias("block_total"))
+        .select(*COUNTER, "block", F.coalesce(F.sum("block_total").over(earlier), F.lit(0)).alias("start"))
     )
-    return small.unionByName(spread).select(
-        order, *COUNTER, "delta", (F.col("before") + F.col("i") * F.col("delta")).alias("value")
+    return blocked.withColumn("through", F.sum("delta").over(within)).join(starts, on=COUNTER + ["block"]).select(
+        order, *COUNTER, "delta", (F.col("start") + F.col("through")).alias("value")
     )
 
 

@@ -1,40 +1,19 @@
-"""Lookup joins against a side input whose size is checked before broadcasting."""
+"""Lookup joins that never multiply rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task. A pair of
-# short strings per row keeps this well under a hundred megabytes.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only after counting it and finding it small.
-
-    The count is a cheap job over the lookup alone. Above ``max_rows`` (or
-    with ``max_rows=None``) the lookup is returned unmarked and the planner
-    falls back to a shuffle join, with adaptive skew handling.
-    """
-    if max_rows is not None and lookup.count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
-def lookup_semi_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_semi_join(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``lookup``; never multiplies rows.
 
     A left semi join: a key repeated in the lookup still yields each row of
     ``df`` once, repeated rows of ``df`` stay repeated, and no lookup column
-    reaches the output.
+    reaches the output. Spark broadcasts the keys if their measured bytes are
+    below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides,
+    splitting skewed keys, if not.
     """
-    keys = lookup.select(*on)
-    return df.join(broadcast_if_small(keys, max_broadcast_rows), on=list(on), how="left_semi")
+    return df.join(lookup.select(*on), on=list(on), how="left_semi")

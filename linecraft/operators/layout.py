@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import initial_bucket
-from linecraft.sources.workspace import partitions_for
 
 
 def bucket_by_initial(df: DataFrame, key: str, buckets: int = 26, alias: str = "bucket") -> DataFrame:
@@ -26,15 +25,15 @@ def write_sorted_buckets(
     """Write only ``line`` into one folder per non-empty bucket, sorted by ``key``.
 
     With ``split_hot_buckets`` (the default) the rows are range-partitioned on
-    ``(bucket, key)``, so a bucket holding a large share of the data is cut
+    ``(bucket, key, line)``, so a bucket, or a key, holding a large share of the data is cut
     into several sorted part files; reading a bucket's files in name order
     gives its lines in key order. Without it every bucket is written by a
     single task as a single file, which is only sensible when no bucket is
     large. Empty buckets get no folder. ``partitions`` fixes the number of
-    range partitions; by default it follows the data size.
+    range partitions; by default adaptive execution sizes them.
     """
     if split_hot_buckets:
-        laid_out = df.repartitionByRange(partitions or partitions_for(df), bucket, key)
+        laid_out = df.repartitionByRange(*([partitions] if partitions else []), bucket, key, line)
     else:
         laid_out = df.repartition(bucket)
     (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import partitions_for
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -22,10 +21,9 @@ def rank_distinct(df: DataFrame, column: str, partitions: int | None = None) ->
     first, so the per-partition counts and positions come from the same
     stored data even if tasks are retried.
     """
-    parts = partitions or partitions_for(df.select(column))
     placed = (
         df.select(column).where(F.col(column).isNotNull()).distinct()
-        .repartitionByRange(parts, column)
+        .repartitionByRange(*([partitions] if partitions else []), column)
         .sortWithinPartitions(column)
         .select(
             column,

@@ -34,13 +34,12 @@ from linecraft.functions.fields import (
     trim_controls,
 )
 from linecraft.operators.groups import group_leaders, group_max, group_rows, sum_by
-from linecraft.plans.common import Split, write_rejects
+from linecraft.plans.common import Split, parsed_once, write_rejects, write_split
 from linecraft.sources.lines import read_line_table
 from linecraft.sources.sinks import (
     read_lines_output,
     read_runs,
     run_folder,
-    sorted_for_output,
     write_key_value,
     write_per_input,
     write_run,
@@ -60,7 +59,7 @@ def batting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fields(lines: DataFrame, collapse_empty: bool = False) -> DataFrame:
     parts = non_empty_pieces("line", ",") if collapse_empty else split_fields("line", ",")
-    return lines.select("file", "line_no", "line", parts.alias("f"))
+    return parsed_once(lines, parts, "f")
 
 
 def _f(i: int) -> Column:
@@ -80,7 +79,7 @@ def typed_batting(lines: DataFrame) -> DataFrame:
     ``player_id`` is field 0 as written; ``year`` and ``runs`` are strict
     integers or null. A header line gives ``('playerID', null, null)``.
     """
-    return lines.select(split_fields("line", ",").alias("f")).select(
+    return _fields(lines).select(
         _f(0).alias("player_id"), strict_int(_f(1)).alias("year"), strict_int(_f(8)).alias("run")
     )
 
@@ -187,6 +186,15 @@ def untyped_top_scorers(lines: DataFrame) -> DataFrame:
     return group_leaders(untyped_batting(lines), ["year"], "runs").select("year", "player_id", "runs")
 
 
+def _tab_free(name: str) -> Column:
+    """A text column with tabs written as %09, and % as %25, so that a stored line splits only at its separators."""
+    return F.replace(F.replace(F.col(name), F.lit("%"), F.lit("%25")), F.lit("\t"), F.lit("%09"))
+
+
+def _with_tabs(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("%09"), F.lit("\t")), F.lit("%25"), F.lit("%"))
+
+
 def top_scorers_by_year_untyped(
     spark: SparkSession, data_dir: str, root: str | None = None, run_time: _dt.datetime | None = None
 ) -> DataFrame:
@@ -204,7 +212,7 @@ def top_scorers_by_year_untyped(
         run_time = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
         while path_exists(spark, run_folder(root, run_time)):
             run_time += _dt.timedelta(seconds=1)
-    write_run(result, ["year", "player_id", "runs"], root, run_time)
+    write_run(result, [_tab_free("year"), _tab_free("player_id"), "runs"], root, run_time)
     return result
 
 
@@ -213,8 +221,8 @@ def parse_stored_top_scorers(runs: DataFrame) -> DataFrame:
     parts = F.split("line", "\t", -1)
     return runs.select(
         "run",
-        F.get(parts, 0).alias("year"),
-        F.array_join(F.slice(parts, 2, F.size(parts) - 2), "\t").alias("player_id"),
+        _with_tabs(F.get(parts, 0)).alias("year"),
+        _with_tabs(F.get(parts, 1)).alias("player_id"),
         F.element_at(parts, -1).try_cast("double").alias("runs"),
     )
 
@@ -235,9 +243,10 @@ def top_scorer_run_history(
     ones; reading the root returns each stored row tagged with its run folder.
     """
     root = root or new_run_dir(spark, "top_scorer_history")
-    result = materialize(untyped_top_scorers(batting_lines(spark, data_dir)), f"{root}/_result")
+    result = materialize(untyped_top_scorers(batting_lines(spark, data_dir)),
+                         f"{new_run_dir(spark, 'top_scorer_history')}/_result")
     for run_time in run_times:
-        write_run(result, ["year", "player_id", "runs"], f"{root}/runs", run_time)
+        write_run(result, [_tab_free("year"), _tab_free("player_id"), "runs"], f"{root}/runs", run_time)
     return parse_stored_top_scorers(read_runs(spark, f"{root}/runs"))
 
 
@@ -312,7 +321,7 @@ def runs_per_year(spark: SparkSession, data_dir: str, out: str | None = None) ->
     split = yearly_runs(batting_lines(spark, data_dir))
     result = materialize(split.good, f"{out}/_result")
     write_rejects(split.bad, f"{out}/rejects")
-    write_key_value(sorted_for_output(result, "year"), "year", "total_runs", f"{out}/lines")
+    write_key_value(result.orderBy("year"), "year", "total_runs", f"{out}/lines")
     return result
 
 
@@ -320,7 +329,7 @@ def runs_per_year_text_lines(spark: SparkSession, data_dir: str, out: str | None
     """Write the yearly totals as ``year<TAB>total`` lines and read the lines back."""
     out = out or new_run_dir(spark, "runs_per_year_lines")
     totals = yearly_runs(batting_lines(spark, data_dir)).good
-    write_key_value(sorted_for_output(totals, "year"), "year", "total_runs", f"{out}/lines")
+    write_key_value(totals.orderBy("year"), "year", "total_runs", f"{out}/lines")
     return read_lines_output(spark, f"{out}/lines")
 
 
@@ -458,9 +467,15 @@ WHERE line <> '' AND NOT starts_with(line, 'playerID') AND len(string_split(line
 """
 
 
-def batting_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed batting lines (too short for player, year and runs), unchanged."""
-    return split_malformed(batting_lines(spark, data_dir)).bad
+def batting_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Malformed batting lines (too short for player, year and runs), unchanged.
+
+    One pass stores them under ``out/kind=bad``, the good lines under
+    ``out/kind=good``, and the number of bad lines in ``out-rejects``.
+    """
+    out = out or new_run_dir(spark, "batting_rejects")
+    ignored = (F.col("line") == "") | F.col("line").startswith(HEADER_PREFIX)
+    return write_split(batting_lines(spark, data_dir), F.size(split_fields("line", ",")) < 9, out, ignored).bad
 
 
 def split_batting_fields(spark: SparkSession, data_dir: str) -> DataFrame:

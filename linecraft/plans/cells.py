@@ -22,7 +22,7 @@ from linecraft.operators.cells import (
 )
 from linecraft.operators.groups import distinct_count_by
 from linecraft.operators.ranking import rank_distinct
-from linecraft.sources.workspace import new_run_dir, partitions_for
+from linecraft.sources.workspace import new_run_dir, shuffle_partitions
 
 PROFILE_QUALIFIERS = ["email", "phone", "name"]
 
@@ -123,9 +123,10 @@ def batched_cell_merges(spark: SparkSession, data_dir: str, batches: int = 10,
                         root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Merge the puts in ``batches`` successive batches into a store of current values.
 
-    The puts are filed once, partitioned by batch and bucketed by cell. Each
-    step reads the previous snapshot and its own batch folder, finds the
-    batch's newest put per cell, keeps the newer of the stored and the batch
+    The newest put of each cell and batch is filed once, partitioned by batch
+    and bucketed by cell; it is found before the puts are dealt out, so a hot
+    cell is one row a task. Each step reads the previous snapshot and its own
+    batch folder, keeps the newer of the stored and the batch
     put (a full outer join on the cell), and writes a new snapshot, bucketed
     by cell as well. Because both inputs of every step are bucketed the same
     way, no step shuffles: the store is never re-partitioned however many
@@ -134,16 +135,16 @@ def batched_cell_merges(spark: SparkSession, data_dir: str, batches: int = 10,
     """
     root = root or new_run_dir(spark, "batched_cell_merges")
     raw = cell_puts(spark, data_dir)
-    n = buckets or partitions_for(raw)
+    n = buckets or shuffle_partitions(spark)
     prefix = f"cell_merge_{uuid.uuid4().hex[:12]}"
-    puts = assign_batches(raw, batches)
+    puts = newest_per_cell(assign_batches(raw, batches), ["batch", *CELL])
     (puts.repartition(n, *CELL).write.partitionBy("batch").bucketBy(n, *CELL).sortBy(*CELL)
      .option("path", f"{root}/puts_by_batch").saveAsTable(f"{prefix}_puts"))
     tables = [f"{prefix}_puts"]
     snapshot = None
     for b in range(batches):
-        own = spark.table(f"{prefix}_puts").where(F.col("batch") == b).select(*PUT_COLUMNS)
-        fresh = newest_per_cell(own).withColumn("batch", F.lit(b))
+        fresh = (spark.table(f"{prefix}_puts").where(F.col("batch") == b)
+                 .select(*CELL, "value", "version", "seq").withColumn("batch", F.lit(b)))
         merged = fresh if snapshot is None else keep_newer(spark.table(snapshot), fresh)
         snapshot = f"{prefix}_snapshot_{b}"
         (merged.write.bucketBy(n, *CELL).sortBy(*CELL)

@@ -22,7 +22,7 @@ from linecraft.operators.counters import (
     utc_date,
 )
 from linecraft.operators.groups import distinct_count_by, group_leaders, top_by_count
-from linecraft.sources.workspace import new_run_dir, partitions_for
+from linecraft.sources.workspace import new_run_dir
 
 _ARRIVAL_DATE_SQL = "CAST(arrived AT TIME ZONE 'UTC' AS DATE)"
 
@@ -84,8 +84,7 @@ def counter_snapshots_by_arrival_day(spark: SparkSession, data_dir: str, out: st
     """
     out = out or new_run_dir(spark, "counter_snapshots")
     snaps = snapshots_by_batch(hit_deltas(spark, data_dir), utc_date("arrived"), alias="batch_date")
-    deltas = hit_deltas(spark, data_dir)
-    (snaps.repartitionByRange(partitions_for(deltas), "batch_date").sortWithinPartitions("batch_date", *COUNTER)
+    (snaps.repartitionByRange("batch_date", *COUNTER).sortWithinPartitions("batch_date", *COUNTER)
      .write.mode("error").parquet(f"{out}/changed"))
     return spark.read.parquet(f"{out}/changed").select("batch_date", *COUNTER, "total")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators.text import explode_postings, inverted_index, term_frequencies
+from linecraft.sources.delimited import extract_columns
 from linecraft.sources.lines import read_line_table
 from linecraft.sources.sinks import write_lines
 from linecraft.sources.workspace import materialize, new_run_dir
@@ -56,3 +57,22 @@ SELECT term, count(*) AS postings, count(DISTINCT url) AS urls FROM ({_POSTINGS_
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term: its number of postings and of distinct URLs."""
     return term_frequencies(explode_postings(listing_lines(spark, data_dir)))
+
+
+LISTING_PATTERNS = {
+    "host": ("http://([^/ \t]+)", "string"),
+    "item_id": ("/item/([0-9]+)", "bigint"),
+    "first_term": ("^[ \t]*[^ \t]+[ \t]+([^ \t]+)", "string"),
+}
+
+EXTRACT_LISTING_COLUMNS_SQL = """
+SELECT file, line_no, regexp_extract(line, 'http://([^/ \t]+)', 1) AS host,
+       TRY_CAST(nullif(regexp_extract(line, '/item/([0-9]+)', 1), '') AS BIGINT) AS item_id,
+       regexp_extract(line, '^[ \t]*[^ \t]+[ \t]+([^ \t]+)', 1) AS first_term
+FROM listing_lines
+"""
+
+
+def extract_listing_columns(spark: SparkSession, data_dir: str, patterns=LISTING_PATTERNS) -> DataFrame:
+    """Shop host, item number and first search term of every listing line, captured by pattern."""
+    return extract_columns(listing_lines(spark, data_dir), patterns)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from linecraft.functions.fields import decimal_number, field, float32, split_fields
 from linecraft.functions.text import initial_bucket
 from linecraft.operators.groups import floored_max
-from linecraft.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_semi_join
+from linecraft.operators.joins import lookup_semi_join
 from linecraft.operators.layout import write_sorted_buckets
-from linecraft.plans.common import Split, write_rejects
+from linecraft.plans.common import Split, parsed_once, write_rejects, write_split
 from linecraft.sources.lines import read_line_table
 from linecraft.sources.sinks import read_lines_output, write_lines
 from linecraft.sources.workspace import materialize, new_run_dir
@@ -37,7 +37,7 @@ def dividend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("file", "line_no", "line", split_fields("line", ",").alias("f"))
+    return parsed_once(lines, split_fields("line", ","), "f")
 
 
 def _f(i: int) -> Column:
@@ -50,7 +50,7 @@ def _not_header() -> Column:
 
 def dividend_days(dividends: DataFrame) -> DataFrame:
     """Lookup of ``(symbol, date)`` pairs from dividend lines with at least 3 fields."""
-    f = dividends.select(split_fields("line", ",").alias("f"))
+    f = parsed_once(dividends, split_fields("line", ","), "f")
     return f.where(F.size("f") >= 3).select(_f(1).alias("symbol"), _f(2).alias("date"))
 
 
@@ -106,15 +106,14 @@ def peak_price_by_symbol(spark: SparkSession, data_dir: str, out: str | None = N
 
 # --- dividend days ------------------------------------------------------------
 
-def dividend_closes(prices: DataFrame, dividends: DataFrame,
-                    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def dividend_closes(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     """``(symbol, date, adj_close)`` of price lines on a dividend day of their symbol.
 
     A semi join: repeated dividends never multiply a price line, repeated
     price lines stay repeated, and the amount is never output.
     """
     rows = full_price_rows(prices)
-    hits = lookup_semi_join(rows, dividend_days(dividends), ["symbol", "date"], max_broadcast_rows)
+    hits = lookup_semi_join(rows, dividend_days(dividends), ["symbol", "date"])
     return hits.select("symbol", "date", "adj_close")
 
 
@@ -137,16 +136,20 @@ def dividend_day_closes(spark: SparkSession, data_dir: str, out: str | None = No
     """
     out = out or new_run_dir(spark, "dividend_day_closes")
     result = materialize(dividend_closes(price_lines(spark, data_dir), dividend_lines(spark, data_dir)),
-                         f"{out}/_result")
+                         f"{new_run_dir(spark, 'dividend_day_closes')}/_result")
     write_lines(result, ["symbol", "date", "adj_close"], f"{out}/lines", ",", replace=replace)
     return result
 
 
-def dividend_closes_text_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write dividend-day closes as raw comma-joined lines and read the lines back."""
+def dividend_closes_text_lines(spark: SparkSession, data_dir: str, out: str | None = None,
+                               replace: bool = False) -> DataFrame:
+    """Write dividend-day closes as raw comma-joined lines and read the lines back.
+
+    Earlier output at ``out`` makes the job fail unless ``replace`` is set.
+    """
     out = out or new_run_dir(spark, "dividend_closes_lines")
     rows = dividend_closes(price_lines(spark, data_dir), dividend_lines(spark, data_dir))
-    write_lines(rows, ["symbol", "date", "adj_close"], f"{out}/lines", ",")
+    write_lines(rows, ["symbol", "date", "adj_close"], f"{out}/lines", ",", replace=replace)
     return read_lines_output(spark, f"{out}/lines")
 
 
@@ -252,9 +255,14 @@ SELECT file, line_no, line FROM price_lines WHERE len(string_split(line, ',')) <
 """
 
 
-def price_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price lines too short to hold symbol, date and adjusted close."""
-    return split_short_prices(price_lines(spark, data_dir)).bad
+def price_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Price lines too short to hold symbol, date and adjusted close.
+
+    One pass stores them under ``out/kind=bad``, the remaining lines under
+    ``out/kind=good``, and the number of bad lines in ``out-rejects``.
+    """
+    out = out or new_run_dir(spark, "price_rejects")
+    return write_split(price_lines(spark, data_dir), F.size(split_fields("line", ",")) < 9, out).bad
 
 
 PRICE_LINES_WITHOUT_HEADERS_SQL = """

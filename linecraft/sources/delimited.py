@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from linecraft.functions.fields import (
     decimal_number,
@@ -67,6 +68,21 @@ def project_fields(
     )
 
 
+def extract_columns(
+    lines: DataFrame, patterns: Mapping[str, tuple[str, str]], line: str = "line", keep: Sequence[str] = ("file", "line_no")
+) -> DataFrame:
+    """Typed columns captured by pattern from lines that are not delimited.
+
+    ``patterns`` maps an output name to ``(regular expression with one group,
+    SQL type)``. Each column holds what its group captures at the leftmost match.
+    Without a match a text column is '' and any other type null, as is a
+    value that does not fit its type; the columns don't affect each other.
+    """
+    found = {name: F.regexp_extract(line, pattern, 1) for name, (pattern, _) in patterns.items()}
+    return lines.select(*keep, *[(found[name] if kind == "string" else found[name].try_cast(kind)).alias(name)
+                                 for name, (_, kind) in patterns.items()])
+
+
 def read_delimited(
     lines: DataFrame,
     columns: Sequence[tuple[str, str]],

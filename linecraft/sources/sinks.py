@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import list_subfolders, partitions_for, path_exists
+from linecraft.sources.workspace import list_subfolders, path_exists
 
 # The folder layout of a stored run: year/month/day/hour/minute/second.
 RUN_FOLDER_FORMAT = "%Y/%m/%d/%H/%M/%S"
@@ -58,18 +58,6 @@ def read_lines_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(target, lineSep="\n").withColumnRenamed("value", "line")
 
 
-def sorted_for_output(df: DataFrame, *columns: str) -> DataFrame:
-    """``df`` globally sorted by ``columns`` for writing in order.
-
-    When Spark estimates the data fits one task, it is sorted as a single
-    partition, which saves the sampling job of a range-partitioned sort;
-    larger data is range-partitioned and sorted by many tasks.
-    """
-    if partitions_for(df) == 1:
-        return df.coalesce(1).sortWithinPartitions(*columns)
-    return df.orderBy(*columns)
-
-
 def write_key_value(df: DataFrame, key: str, value: str, path: str) -> str:
     """Write ``key<TAB>value`` lines to a new folder, failing if it exists."""
     return write_lines(df, [key, value], path, "\t")
@@ -120,13 +108,12 @@ def ingest_once(df: DataFrame, target: str) -> DataFrame:
     """Land ``df`` at ``target`` only if nothing is there yet; return the target's contents.
 
     An existing target is never replaced or deleted, even when it differs from
-    ``df``. A target left half-written by a failed landing (no ``_SUCCESS``
-    marker) is reported instead of being silently accepted.
+    ``df``. Only a target that a failed landing left half-written (a
+    ``_temporary`` folder and no ``_SUCCESS`` marker) is reported.
     """
     spark = df.sparkSession
-    if path_exists(spark, target):
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            raise RuntimeError(f"{target} exists but holds no completed landing")
-    else:
+    if not path_exists(spark, target):
         df.write.mode("ignore").parquet(target)
+    elif path_exists(spark, f"{target}/_temporary") and not path_exists(spark, f"{target}/_SUCCESS"):
+        raise RuntimeError(f"{target} holds an unfinished landing")
     return spark.read.parquet(target)

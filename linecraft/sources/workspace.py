@@ -104,18 +104,6 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own size estimate of a DataFrame (file sizes for scans, upper bounds above)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def partitions_for(df: DataFrame, target_bytes: int = 128 << 20) -> int:
-    """A partition or bucket count giving about ``target_bytes`` per task.
-
-    Capped at ``spark.sql.shuffle.partitions``, at least 1. Used where a count
-    must be fixed up front (range-partitioned writes, bucketed stores), since
-    adaptive execution does not coalesce those.
-    """
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = -(-estimated_bytes(df) // target_bytes)
-    return max(1, min(cap, wanted))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``: how finely stored layouts are cut by default."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

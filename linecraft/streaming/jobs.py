@@ -19,11 +19,10 @@ from linecraft.functions.fields import field, split_fields
 from linecraft.operators.cells import CELL, recency
 from linecraft.operators.counters import COUNTER
 from linecraft.operators.groups import group_leaders
-from linecraft.operators.joins import broadcast_if_small
 from linecraft.operators.text import explode_postings, explode_tokens, index_from_counts
 from linecraft.plans.batting import typed_batting
 from linecraft.plans.prices import dividend_days, dividend_lines, full_price_rows
-from linecraft.sources.workspace import new_run_dir, partitions_for
+from linecraft.sources.workspace import new_run_dir
 from linecraft.streaming.common import (
     latest_complete_snapshot,
     read_current,
@@ -37,11 +36,6 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
     return root or new_run_dir(spark, job)
 
 
-def _sized(spark: SparkSession, source: str) -> int:
-    """State partitions for a one-shot run over a stored table, from the table's size."""
-    return partitions_for(spark.read.parquet(source))
-
-
 # --- counters and counts --------------------------------------------------------
 
 def stream_hit_counters(spark: SparkSession, source: str, root: str,
@@ -63,8 +57,7 @@ def stream_hit_counters(spark: SparkSession, source: str, root: str,
 def streaming_hit_counters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hit counters kept current from the ``hit_deltas`` stream."""
     source = f"{data_dir}/hit_deltas.parquet"
-    return stream_hit_counters(spark, source, _root(spark, root, "stream_counters"),
-                               state_partitions=_sized(spark, source))
+    return stream_hit_counters(spark, source, _root(spark, root, "stream_counters"))
 
 
 def stream_word_count(spark: SparkSession, source: str, root: str,
@@ -82,8 +75,7 @@ def stream_word_count(spark: SparkSession, source: str, root: str,
 def streaming_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Word counts kept current from the ``text_files`` stream."""
     source = f"{data_dir}/text_files.parquet"
-    return stream_word_count(spark, source, _root(spark, root, "stream_words"),
-                             state_partitions=_sized(spark, source))
+    return stream_word_count(spark, source, _root(spark, root, "stream_words"))
 
 
 def stream_shell_counts(spark: SparkSession, source: str, root: str,
@@ -102,8 +94,7 @@ def stream_shell_counts(spark: SparkSession, source: str, root: str,
 def streaming_shell_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Shell counts kept current from the ``passwd_lines`` stream."""
     source = f"{data_dir}/passwd_lines.parquet"
-    return stream_shell_counts(spark, source, _root(spark, root, "stream_shells"),
-                               state_partitions=_sized(spark, source))
+    return stream_shell_counts(spark, source, _root(spark, root, "stream_shells"))
 
 
 def stream_inverted_index(spark: SparkSession, source: str, root: str,
@@ -126,8 +117,7 @@ def stream_inverted_index(spark: SparkSession, source: str, root: str,
 def streaming_inverted_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The listing index kept current from the ``listing_lines`` stream."""
     source = f"{data_dir}/listing_lines.parquet"
-    return stream_inverted_index(spark, source, _root(spark, root, "stream_index"),
-                                 state_partitions=_sized(spark, source))
+    return stream_inverted_index(spark, source, _root(spark, root, "stream_index"))
 
 
 # --- cells ----------------------------------------------------------------------
@@ -152,8 +142,7 @@ def stream_latest_cells(spark: SparkSession, source: str, root: str,
 def streaming_latest_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Current cell values kept up to date from the ``cell_puts`` stream."""
     source = f"{data_dir}/cell_puts.parquet"
-    return stream_latest_cells(spark, source, _root(spark, root, "stream_cells"),
-                               state_partitions=_sized(spark, source))
+    return stream_latest_cells(spark, source, _root(spark, root, "stream_cells"))
 
 
 # --- dividend closes (stateless, exactly-once file sink) ------------------------
@@ -162,13 +151,11 @@ def stream_dividend_closes(spark: SparkSession, source: str, dividends: DataFram
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Dividend-day closes of streamed price lines against a fixed dividend lookup.
 
-    A stream-static semi join; the lookup is broadcast only after its size is
-    checked. Rows go to the Parquet file sink, whose commit log makes each
+    A stream-static semi join; Spark broadcasts the lookup if it is small. Rows go to the Parquet file sink, whose commit log makes each
     micro-batch's output visible exactly once, even when a batch is retried.
     """
     prices = stream_table(spark, source, max_files_per_trigger)
-    lookup = broadcast_if_small(dividend_days(dividends))
-    rows = full_price_rows(prices).join(lookup, on=["symbol", "date"], how="left_semi")
+    rows = full_price_rows(prices).join(dividend_days(dividends), on=["symbol", "date"], how="left_semi")
     query = (
         rows.select("symbol", "date", "adj_close").writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/checkpoint")

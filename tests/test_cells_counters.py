@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linecraft.operators.cells import put_cells
-from linecraft.operators.counters import increment_counters, running_counters
+from linecraft.operators.counters import COUNTER, _bucketed_view, increment_counters, read_counter_store, running_counters
 from linecraft.plans import cells, counters
+from linecraft.sources.workspace import read_marker, write_marker
 from tests.support import assert_same_rows, duckdb_rows, spark_rows
 
 SQL_CASES = [
@@ -71,21 +72,45 @@ def test_counters_split_over_runs_equal_one_run(spark, data_root, scratch_dir):
     assert spark_rows(final) == spark_rows(one_run)
 
 
+def test_an_interrupted_run_loses_no_totals(spark, scratch_dir):
+    store = f"{scratch_dir}/counters"
+    deltas = spark.createDataFrame([(1, "d", "info", "a", 5)], "seq long, day string, family string, domain string, delta long")
+    increment_counters(spark, deltas, store)
+    write_marker(spark, f"{store}/snapshot=2/part-unfinished", "left by a run that was stopped")
+    assert [r.total for r in read_counter_store(spark, store).collect()] == [5]
+    assert [r.total for r in increment_counters(spark, deltas, store).collect()] == [10]
+    assert [r.total for r in read_counter_store(spark, store).collect()] == [10]
+
+
+def test_a_store_that_starts_tiny_is_never_shuffled(spark, data_root, scratch_dir):
+    store = f"{scratch_dir}/counters"
+    deltas = counters.hit_deltas(spark, f"{data_root}/sf0.001")
+    increment_counters(spark, deltas.limit(1), store)
+    increment_counters(spark, deltas, store)
+    buckets = int(read_marker(spark, f"{store}/_buckets"))
+    assert buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name, stored = _bucketed_view(spark, f"{store}/snapshot=2", buckets)
+    batch = counters.counter_totals(deltas).withColumnRenamed("total", "more")
+    plan = stored.hint("merge").join(batch, COUNTER, "full_outer")._jdf.queryExecution().executedPlan().toString()
+    spark.sql(f"DROP TABLE `{name}`")
+    assert plan.count("Exchange hashpartitioning") == 1  # of the batch alone
+
+
 def test_running_counters_with_small_blocks_and_copies(spark):
     rows = [(1, "d", "info", "a", 1), (2, "d", "info", "a", 2), (2, "d", "info", "a", 2),
             (3, "d", "info", "b", 5), (7, "d", "info", "a", -1), (9, "d", "info", "a", 0),
             (12, "d", "info", "a", 4)]
     deltas = spark.createDataFrame(rows, "seq long, day string, family string, domain string, delta long")
-    for copies_per_task in (1, 2, 1000):
-        got = sorted(tuple(r) for r in running_counters(deltas, seq_block=4, copies_per_task=copies_per_task).collect())
+    for seq_block in (1, 4, 1000):
+        got = sorted(tuple(r) for r in running_counters(deltas, seq_block=seq_block).collect())
         assert [(r[0], r[5]) for r in got if r[3] == "a"] == [(1, 1), (2, 3), (2, 5), (7, 4), (9, 4), (12, 8)]
 
 
 def test_running_counters_with_a_hot_copy_group(spark):
-    # One increment redelivered 2,500 times beside ordinary rows, expanded in pieces of 300.
+    # One increment redelivered 2,500 times beside ordinary rows.
     rows = [(1, "d", "info", "a", 2)] * 2500 + [(2, "d", "info", "a", -1), (0, "d", "info", "a", 5)]
     deltas = spark.createDataFrame(rows, "seq long, day string, family string, domain string, delta long")
-    got = running_counters(deltas, seq_block=1, copies_per_task=300).collect()
+    got = running_counters(deltas, seq_block=1).collect()
     assert len(got) == 2502
     values = sorted(r.value for r in got if r.seq == 1)
     assert values == [5 + 2 * i for i in range(1, 2501)]

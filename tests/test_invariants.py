@@ -14,7 +14,8 @@ from linecraft.operators.cells import unpivot_rows
 from linecraft.operators.text import word_count
 from linecraft.plans import batting, counters, prices, text
 from linecraft.sources.lines import read_lines_with_offsets, read_text_lines, read_whole_text_files
-from linecraft.sources.sinks import read_lines_output, read_runs, write_lines, write_run
+from linecraft.sources.sinks import ingest_once, read_lines_output, read_runs, write_lines, write_run
+from linecraft.sources.workspace import read_marker
 from tests.support import spark_rows
 
 
@@ -123,14 +124,59 @@ def test_unpivot_rows_to_puts(spark):
                     ("user2", "info", "phone", 2, 2, "556")]
 
 
-def test_partition_counts_follow_data_size(spark, sf_small):
-    from linecraft.sources.workspace import estimated_bytes, partitions_for
-
-    lines = batting.batting_lines(spark, sf_small)
-    assert estimated_bytes(lines) > 0
-    assert partitions_for(lines) == 1
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert partitions_for(lines, target_bytes=1) == cap
+def test_lines_are_split_once_whatever_filters_use_the_fields(spark, sf_small):
+    lines, stocks = batting.batting_lines(spark, sf_small), prices.price_lines(spark, sf_small)
+    for df in (batting.yearly_runs(lines).good, batting.untyped_top_scorers(lines), batting.season_team_runs(lines).good,
+               prices.peak_prices(stocks).good, prices.full_price_rows(stocks)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_rejects_are_stored_with_their_count_and_the_good_lines(spark, data_root, scratch_dir):
+    folder = f"{data_root}/odd"
+    for number, (job, lines) in enumerate([(batting.batting_rejects, batting.batting_lines), (prices.price_rejects, prices.price_lines)]):
+        out = f"{scratch_dir}/{number}"
+        bad = job(spark, folder, out=out)
+        assert int(read_marker(spark, f"{out}-rejects")) == bad.count() > 0
+        good = spark.read.parquet(out).where("kind = 'good'").select("line")
+        assert good.exceptAll(lines(spark, folder).select("line")).count() == 0 < good.count()
+    batting.team_runs_for_year(spark, folder, out=f"{scratch_dir}/team")
+    assert int(read_marker(spark, f"{scratch_dir}/team/rejects-rejects")) == spark.read.parquet(f"{scratch_dir}/team/rejects").count()
+
+
+def test_second_runs_on_one_root(spark, sf_small, scratch_dir):
+    first = prices.dividend_closes_text_lines(spark, sf_small, out=f"{scratch_dir}/text").count()
+    assert prices.dividend_closes_text_lines(spark, sf_small, out=f"{scratch_dir}/text", replace=True).count() == first
+    for _ in range(2):
+        prices.dividend_day_closes(spark, sf_small, out=f"{scratch_dir}/closes", replace=True)
+    times = batting.DEFAULT_RUN_TIMES
+    one = batting.top_scorer_run_history(spark, sf_small, times[:1], f"{scratch_dir}/history").count()
+    assert batting.top_scorer_run_history(spark, sf_small, times[1:2], f"{scratch_dir}/history").count() == 2 * one
+
+
+def test_tabs_in_stored_runs_survive(spark, tmp_path):
+    # A made-up record whose year and player hold a tab and a percent sign.
+    lines = spark.createDataFrame([("f", 1, "b%09\tob,1996\t,,,,,,,7")], "file string, line_no long, line string")
+    lines.write.parquet(f"{tmp_path}/batting_lines.parquet")
+    row = batting.top_scorer_run_history(spark, str(tmp_path), batting.DEFAULT_RUN_TIMES[:1]).first()
+    assert (row.year, row.player_id, row.runs) == ("1996\t", "b%09\tob", 7.0)
+
+
+def test_jobs_read_raw_text_files(spark, tmp_path):
+    for name, runs in (("a.csv", 3), ("b.csv", 4)):
+        (tmp_path / name).write_text(f"playerID,yearID\nbob,1956,1,BRO,NL,1,1,9,{runs}\n")
+    lines = read_text_lines(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")])
+    assert [tuple(r) for r in batting.yearly_runs(lines).good.collect()] == [(1956, 7)]
+    assert [tuple(r) for r in batting.season_team_runs(lines).good.collect()] == [("BRO", 7)]
+    (tmp_path / "p.csv").write_text("X,ABC,2001-01-02,1.0,2.5,1.0,2.0,9,2.0\n")
+    assert [tuple(r) for r in prices.peak_prices(read_text_lines(spark, str(tmp_path / "p.csv"))).good.collect()] == [("ABC", 2.5)]
+
+
+def test_an_existing_landing_without_a_marker_counts(spark, tmp_path):
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/landed")
+    assert ingest_once(spark.range(9), f"{tmp_path}/landed").count() == 3
+    (tmp_path / "half" / "_temporary").mkdir(parents=True)
+    with pytest.raises(RuntimeError):
+        ingest_once(spark.range(9), f"{tmp_path}/half")
 
 
 def test_markers_and_stream_paths(spark, scratch_dir):

@@ -16,6 +16,7 @@ SQL_CASES = [
     ("text_lines", text.text_lines, text.TEXT_LINES_SQL),
     ("lines_with_offsets", text.lines_with_offsets, text.LINES_WITH_OFFSETS_SQL),
     ("listing_postings", listings.listing_postings, listings.LISTING_POSTINGS_SQL),
+    ("extract_listing_columns", listings.extract_listing_columns, listings.EXTRACT_LISTING_COLUMNS_SQL),
     ("product_search_index", listings.product_search_index, listings.PRODUCT_SEARCH_INDEX_SQL),
     ("term_document_frequency", listings.term_document_frequency, listings.TERM_DOCUMENT_FREQUENCY_SQL),
     ("load_accounts_table", accounts.load_accounts_table, accounts.LOAD_ACCOUNTS_TABLE_SQL),
