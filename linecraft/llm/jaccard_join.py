@@ -27,7 +27,7 @@ FREQUENT_SHINGLES = 200_000
 #: Documents that one search holds; larger blocks are dealt over pairs of parts.
 BLOCK_DOCUMENTS = 1_000
 #: One in so many shingles of a set, and one more, has to be shared within the prefix.
-COMMON_OF = 32
+COMMON_OF = 16
 #: Lists from this length on are probed instead of merged.
 LONG_LIST = 64
 
