@@ -36,6 +36,7 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the vocabulary file.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+
 @functools.lru_cache(maxsize=2)
 def text_encoder(folder: str) -> Callable[[str], list[int]]:
     """Token ids of a whole text; the strings of special tokens are ordinary text."""
