@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm.common import hash_sample, read_corpus_table
+from linecraft.llm.common import hash_sample, read_corpus_table, thin_out
 from linecraft.llm.components import connected_components
 from linecraft.llm.shingles import mixed, shingle_sets
 from linecraft.sources.workspace import materialize, new_run_dir
@@ -162,7 +162,7 @@ def jaccard_groups(documents: DataFrame, words: int, percent: int, block_documen
     first = possible.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).where("block < last")
     blocks = materialize(possible.join(first.select("shingle", "block"), "shingle").select("block", "doc_id").distinct(),
                          f"{folder}/blocks")
-    searched = _search_tasks(blocks, block_documents)
+    searched = materialize(_search_tasks(blocks, block_documents), f"{folder}/searched")
 
     def search(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.drop_duplicates(["doc_id", "text"]).sort_values("doc_id", ignore_index=True)
@@ -170,7 +170,7 @@ def jaccard_groups(documents: DataFrame, words: int, percent: int, block_documen
         ids = batch["doc_id"].to_numpy()
         return pd.DataFrame({"a": ids[group], "b": ids})[group != np.arange(len(group))]
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(searched, "doc_id")
+    texts = thin_out(documents.select(F.col("doc_id").cast("long"), "text"), searched, "doc_id").join(searched, "doc_id")
     links = texts.groupBy("task").applyInPandas(search, "a long, b long")
     components = connected_components(links.unionByName(copies))
     result = profiles.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

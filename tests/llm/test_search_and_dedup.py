@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linecraft.llm import decontamination, jaccard_join, line_dedup, shingles, topk_search
+from linecraft.llm.common import thin_out
 from linecraft.llm.components import connected_components
 from tests.llm.corpora import documents, prose
 
@@ -139,3 +140,12 @@ def test_leaks_survive_substituted_words(spark):
     found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 0), (2, 0), (3, 0), (6, 0)]
     assert decontamination.find_leaks(documents(spark, texts), benchmark.where("false")).count() == 0
+
+
+def test_thinning_keeps_every_listed_row(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    listed = rows.where("doc_id % 37 = 0")
+    kept = thin_out(rows, listed.unionByName(listed), "doc_id")
+    assert listed.join(kept, "doc_id", "left_anti").isEmpty()
+    assert listed.count() <= kept.count() < listed.count() + 200
+    assert thin_out(rows, listed.where("doc_id < 0"), "doc_id").isEmpty()
