@@ -29,8 +29,9 @@ def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
 def thin_out(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """``rows`` without most of those whose ``key`` isn't in ``listed``, to be joined with it next.
 
-    A bitmap of hashed keys is broadcast. Its size is fixed, so with very many listed keys it
-    lets more rows through, but it never loses one that is listed.
+    The key has the same type on both sides. A bitmap of hashed keys is broadcast. Its size
+    is fixed, so with very many listed keys it lets more rows through, but it never loses
+    one that is listed.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(1 << _JOIN_BITS))
     part, at = F.shiftright(slot, _ROW_BITS).alias("__part"), slot.bitwiseAND((1 << _ROW_BITS) - 1)

@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm.common import read_corpus_table
+from linecraft.llm.common import read_corpus_table, thin_out
 from linecraft.sources.workspace import materialize, new_run_dir
 
 #: Token positions that count; a substitution anywhere else in the span doesn't hide a match.
@@ -54,7 +54,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         seeds = F.broadcast(seeds)
     hits = materialize(_seeded(documents, "doc").join(seeds, ["mask", "seed"]).groupBy("doc_id", "item_id")
                        .agg(F.collect_set(F.struct("doc_at", "item_at")).alias("hits")), new_run_dir(spark, "leaks"))
-    pairs = (hits.join(documents.select("doc_id", F.col("text").alias("doc")), "doc_id")
+    pairs = (hits.join(thin_out(documents.select("doc_id", F.col("text").alias("doc")), hits, "doc_id"), "doc_id")
              .join(benchmark.select("item_id", F.col("text").alias("item")), "item_id")
              .select("doc_id", "item_id", "hits", _words("doc").alias("doc"), _words("item").alias("item")))
     before = F.least(F.lit((WINDOW - 8) // 2), "hit.doc_at", "hit.item_at")
