@@ -108,6 +108,19 @@ def test_licences_by_similarity(spark):
     assert [[(s.license, s.line) for s in r[0]] for r in rows] == [[("MIT", 1)], [("MIT", 0)], [], [], [], [("GPL-3.0", 0)]]
 
 
+def test_licence_texts_and_notices_over_several_lines(spark):
+    full = dict(licenses.license_templates())
+    wrapped = "/*\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as\n" \
+              " * published by the Free Software Foundation; either version 2 of the\n * License, or (at your option) any later version.\n */"
+    texts = ["Licensed under the MIT License.", f"MIT License\n\nCopyright (c) 2020 A. Person\n\n{full['MIT']}", " ".join(full["MIT"].split()),
+             f"{prose(1, 300)}\n{full['BSD-2-Clause']}\n{full['BSD-3-Clause']}{prose(2, 300)}", wrapped, full["GPL-3.0"], full["AGPL-3.0"],
+             "Licensed under the Apache License, Version 1.1."]
+    rows = documents(spark, texts).orderBy("doc_id").select(licenses.find_licenses(F.col("text"))).collect()
+    assert [[(s.license, s.line) for s in r[0]] for r in rows] == [
+        [("MIT", 0)], [("MIT", 4)], [("MIT", 0)], [("BSD-2-Clause", 1), ("BSD-3-Clause", 2 + full["BSD-2-Clause"].count("\n"))],
+        [("GPL-2.0", 1)], [("GPL-3.0", 0)], [("AGPL-3.0", 0)], []]
+
+
 def test_shards_fit_even_with_one_hot_key(spark):
     texts = [(i, "x" * 50) for i in range(300)] + [(7, "y" * 50)] * 200 + [(1000, "z" * 3000), (1001, None), (None, "n")]
     rows = sharding.assign_shards(documents(spark, texts), 2000).collect()
