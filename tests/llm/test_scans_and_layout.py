@@ -101,6 +101,21 @@ def test_network_finds_secrets_without_a_keyword(spark):
     assert secret_scan.learn_secrets(documents(spark, ["no findings"])) is None
 
 
+def test_network_reads_long_candidates_to_their_end(spark):
+    pick = random.Random(4)
+    key = lambda n=20: "".join(pick.choice("0123456789abcdef") for _ in range(n))
+    path = "//hooks.example.com/services/incoming/messages/of/the/team/room-1/"
+    pages = ("summary/of/the/week", "minutes.of.the.meeting", "photos/summer/lake")
+    texts = [f"{prose(i, 8)} password={key()} end" for i in range(150)]
+    texts += [f"{prose(i, 8)} https:{path}{pages[i % 3]}/{prose(i, 1)} end" for i in range(150)]
+    texts += [f"{prose(i, 8)} https:{path}{key(26)} end" for i in range(100)]
+    network = secret_scan.learn_secrets(documents(spark, texts))
+    asked = [f"see https:{path * n}{key()} there" for n in (1, 40) for _ in range(30)] + [f"see https:{path * n}{p} there" for n in (1, 40) for p in pages]
+    rows = documents(spark, asked).orderBy("doc_id").select(secret_scan.find_secrets(F.col("text"), network)).collect()
+    found = [len(r[0]) for r in rows]
+    assert min(sum(found[:30]), sum(found[30:60])) > 15 and sum(found[60:]) == 0
+
+
 def test_licences_by_similarity(spark):
     texts = [f"{prose(1, 9)}\nReleased under the MIT License.", "released UNDER the mit license", None, "", prose(2, 5000),
              f"{prose(3, 9)}. This work is licensed under the GNU General Public License, version 3."]
