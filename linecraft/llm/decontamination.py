@@ -12,6 +12,8 @@ from linecraft.sources.workspace import materialize, new_run_dir
 
 #: Token positions that count; a substitution anywhere else in the span doesn't hide a match.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 4, 7))
+#: Words of the shortest items searched; fewer words are everyday phrases. Items too short for a mask are found as a whole.
+SHORTEST_ITEM = 4
 #: Words compared around a hit, and the share of them that must be equal.
 WINDOW = 16
 LEAST_EQUAL = 0.8
@@ -23,20 +25,28 @@ def _words(text: str | Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeded(rows: DataFrame, name: str) -> DataFrame:
-    """(``name``_id, ``name``_at, seed): a row for each word that begins a span, and for each mask.
+def _masks(benchmark: DataFrame) -> dict[int, tuple[int, ...]]:
+    """The masks by number, and under -n one of n words for each length n of items that are too short for the others."""
+    words = F.size(_words("text"))
+    short = benchmark.where(words.between(SHORTEST_ITEM, max(map(max, MASKS)))).select(words.alias("n")).distinct().collect()
+    return dict(enumerate(MASKS)) | {-r.n: tuple(range(r.n)) for r in short}
+
+
+def _seeded(rows: DataFrame, name: str, masks: dict[int, tuple[int, ...]]) -> DataFrame:
+    """(``name``_id, ``name``_words, ``name``_at, seed, mask): a row for each word that begins a span, and for each mask.
 
     Words are hashed once. Only hashes go through the explode, never the texts, so
     long documents cost no more by the word than short ones.
     """
-    span = max(max(mask) for mask in MASKS)
     hashed = rows.where("text is not null").select(f"{name}_id", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("w"))
-    count = F.greatest(F.size("w") - span, F.lit(0))
-    at = lambda k: F.slice("w", k + 1, count)
-    masked = [functools.reduce(lambda seeds, k: F.zip_with(seeds, at(k), lambda a, b: F.xxhash64(a, b)), mask[1:], at(mask[0]))
-              for mask in MASKS]
-    parts = [hashed.select(f"{name}_id", F.posexplode(seeds).alias(f"{name}_at", "seed")) for seeds in masked]
-    return functools.reduce(DataFrame.unionByName, [p.withColumn("mask", F.lit(n)) for n, p in enumerate(parts)])
+
+    def masked(mask: tuple[int, ...]) -> Column:
+        at = lambda k: F.slice("w", k + 1, F.greatest(F.size("w") - max(mask), F.lit(0)))
+        return functools.reduce(lambda seeds, k: F.zip_with(seeds, at(k), lambda a, b: F.xxhash64(a, b)), mask[1:], at(mask[0]))
+
+    parts = [hashed.select(f"{name}_id", F.size("w").alias(f"{name}_words"), F.posexplode(masked(mask)).alias(f"{name}_at", "seed"))
+             .withColumn("mask", F.lit(number)) for number, mask in masks.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -45,14 +55,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are lower-cased runs of letters and digits. A seed that a document and an
     item share aligns the two; the pair counts if at least ``LEAST_EQUAL`` of up to
     ``WINDOW`` words around the seed are equal, place by place. ``position`` is the
-    word where the best such window begins. Items of fewer than eight words have no
-    seed and are not searched; null and empty texts match nothing.
+    word where the best such window begins. Items of fewer than eight words are found
+    where all their words stand in a row; those of fewer than ``SHORTEST_ITEM`` words are
+    not searched. Null and empty texts match nothing.
     """
     spark = documents.sparkSession
-    seeds = _seeded(benchmark, "item")
+    masks = _masks(benchmark)
+    seeds = _seeded(benchmark, "item", masks).where("mask >= 0 or item_words = -mask")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    hits = materialize(_seeded(documents, "doc").join(seeds, ["mask", "seed"]).groupBy("doc_id", "item_id")
+    hits = materialize(_seeded(documents, "doc", masks).join(seeds, ["mask", "seed"]).groupBy("doc_id", "item_id")
                        .agg(F.collect_set(F.struct("doc_at", "item_at")).alias("hits")), new_run_dir(spark, "leaks"))
     pairs = (hits.join(thin_out(documents.select("doc_id", F.col("text").alias("doc")), hits, "doc_id"), "doc_id")
              .join(benchmark.select("item_id", F.col("text").alias("item")), "item_id")

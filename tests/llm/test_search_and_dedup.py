@@ -142,6 +142,15 @@ def test_leaks_survive_substituted_words(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_leaks_of_short_items(spark):
+    items = ["What is the capital of France?", "Name the largest planet.", "What is", "how many legs has a red spider"]
+    texts = [f"{prose(1, 50)} what is the capital of FRANCE {prose(2, 50)}", "What is the capital of Spain? What is the capital", "name the largest planet",
+             "So: how many legs has a red spider, and name the largest planet", "how many legs has a red", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.equal_share, r.position) for r in found) == [(0, 0, 1, 50), (2, 1, 1, 0), (3, 1, 1, 9), (3, 3, 1, 1)]
+
+
 def test_thinning_keeps_every_listed_row(spark):
     rows = spark.range(50_000).withColumnRenamed("id", "doc_id")
     listed = rows.where("doc_id % 37 = 0")
