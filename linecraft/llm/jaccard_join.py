@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.llm.common import hash_sample, read_corpus_table, thin_out
-from linecraft.llm.components import connected_components
+from linecraft.operators.components import connected_components
 from linecraft.llm.shingles import mixed, shingle_sets
 from linecraft.sources.workspace import materialize, new_run_dir
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linecraft.llm import decontamination, jaccard_join, line_dedup, shingles, topk_search
 from linecraft.llm.common import thin_out
-from linecraft.llm.components import connected_components
+from linecraft.operators.components import connected_components
 from tests.llm.corpora import documents, prose
 
 
