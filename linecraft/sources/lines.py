@@ -10,6 +10,10 @@ Every text job starts from one of three shapes:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,8 +91,46 @@ def lines_with_offsets(files: DataFrame, path: str = "path", body: str = "body")
 def read_lines_with_offsets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw text files as ``(path, offset, line)``: each line with its starting byte offset.
 
-    Each file is read whole into one row, so a single file must stay below
-    the 2 GB row limit; line tables and text-body tables of any total size
-    go through ``lines_with_offsets`` directly.
+    A file of any size is read by many tasks, one for each of its blocks, and no text is shuffled. A first
+    pass adds up the bytes of every block's lines, which says where the next block's
+    begin; within a block, offsets are added up as the lines are read. Only a stretch without a line feed has to
+    fit one row.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    stretches = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("file_size"), "value")
+    sizes = stretches.groupBy("path", "block", "file_size").agg(F.sum(F.octet_length("value") + F.lit(1)).alias("bytes"))
+    file, earlier = Window.partitionBy("path"), Window.partitionBy("path").orderBy("block")
+    # The reader leaves out the three bytes of a byte-order mark; only a missing last line feed adds one byte.
+    mark = F.when(F.col("file_size") - F.sum("bytes").over(file) >= 2, 3).otherwise(0)
+    begins = sizes.select("path", "block", (F.sum("bytes").over(earlier) - F.col("bytes")).alias("before"), mark.alias("mark"))
+
+    lines = stretches.select("path", "block", "value").mapInArrow(
+        _lines_as_read, "path string, block long, within long, line string").join(begins, ["path", "block"])
+    offset = F.col("before") + F.col("within")
+    return lines.select("path", F.when(offset > 0, offset + F.col("mark")).otherwise(offset).alias("offset"), "line")
+
+
+def _lines_as_read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each stretch up to a line feed, with the bytes of their block before them.
+
+    A task reads the rows of a block in order and together. A lone carriage return ends a line as well.
     """
-    return lines_with_offsets(read_whole_text_files(spark, paths))
+    at, total = None, 0
+    for batch in batches:
+        rows, starts, lines = [], [], []
+        places = zip(batch["path"].to_pylist(), batch["block"].to_pylist())
+        for row, (place, text, size) in enumerate(zip(places, batch["value"].to_pylist(), pc.binary_length(batch["value"]).to_pylist())):
+            if place != at:
+                at, total = place, 0
+            start = total
+            for line in text.removesuffix("\r").split("\r"):
+                rows.append(row)
+                starts.append(start)
+                lines.append(line)
+                start += len(line.encode()) + 1 if "\r" in text else 0
+            total += size + 1
+        yield pa.RecordBatch.from_arrays([batch["path"].take(pa.array(rows)), batch["block"].take(pa.array(rows)),
+                                          pa.array(starts, pa.int64()), pa.array(lines, pa.string())],
+                                         ["path", "block", "within", "line"])
