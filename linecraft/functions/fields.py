@@ -91,3 +91,15 @@ def nullify(value: ColumnOrName, marker: str = "\\N") -> Column:
     """Null where a delimited-table field holds the null marker (``\\N`` by default)."""
     v = _col(value)
     return F.when(v != marker, v)
+
+
+def calendar_date(value: ColumnOrName) -> Column:
+    """Date from text written yyyy-MM-dd; null if it isn't, or names no day of the calendar."""
+    v = _col(value)
+    return F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(v, "yyyy-MM-dd"))
+
+
+def plain_decimal(value: ColumnOrName, signed: bool = False) -> Column:
+    """Double from digits, optionally with a point and digits after; with ``signed`` a minus sign may come first."""
+    v = _col(value)
+    return F.when(v.rlike(rf"^{'-?' if signed else ''}[0-9]+(\.[0-9]+)?\z"), v.try_cast("double"))

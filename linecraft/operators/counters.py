@@ -14,9 +14,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import list_subfolders, path_exists, read_marker, shuffle_partitions, write_marker
+from linecraft.sources.snapshots import newest_complete, snapshot_numbers
+from linecraft.sources.workspace import read_marker, shuffle_partitions, write_marker
 
 COUNTER = ["day", "family", "domain"]
+_TOTALS = "day string, family string, domain string, total bigint"
 _MICROS_PER_DAY = 86_400_000_000
 
 # Rows of one counter whose seq falls in the same block of this many values are
@@ -35,16 +37,6 @@ def counter_totals(deltas: DataFrame, keys: list[str] = COUNTER, alias: str = "t
     return deltas.groupBy(*keys).agg(F.sum(F.col("delta").cast("bigint")).alias(alias))
 
 
-def _snapshot_numbers(spark: SparkSession, store: str) -> list[int]:
-    return sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, store)
-                  if name.startswith("snapshot="))
-
-
-def _newest_complete(spark: SparkSession, store: str, numbers: list[int]) -> int | None:
-    """The newest snapshot whose write was finished; what an interrupted run left is passed over."""
-    return next((n for n in reversed(numbers) if path_exists(spark, f"{store}/snapshot={n}/_SUCCESS")), None)
-
-
 def _store_buckets(spark: SparkSession, store: str, default: int | None) -> int:
     """Bucket count of a store's snapshots, recorded once when the store is created.
 
@@ -72,8 +64,8 @@ def _bucketed_view(spark: SparkSession, path: str, buckets: int) -> tuple[str, D
 
 def read_counter_store(spark: SparkSession, store: str) -> DataFrame | None:
     """Totals of the newest snapshot in ``store``, or None when it holds none yet."""
-    newest = _newest_complete(spark, store, _snapshot_numbers(spark, store))
-    return None if newest is None else spark.read.parquet(f"{store}/snapshot={newest}")
+    newest = newest_complete(spark, store)
+    return None if newest is None else spark.read.schema(_TOTALS).parquet(f"{store}/snapshot={newest}")
 
 
 def increment_counters(spark: SparkSession, deltas: DataFrame, store: str,
@@ -90,8 +82,8 @@ def increment_counters(spark: SparkSession, deltas: DataFrame, store: str,
     the stored counters are never re-partitioned, however large the store.
     """
     n = _store_buckets(spark, store, buckets)
-    numbers = _snapshot_numbers(spark, store)
-    newest = _newest_complete(spark, store, numbers)
+    numbers = snapshot_numbers(spark, store)
+    newest = newest_complete(spark, store, numbers)
     batch = counter_totals(deltas)
     target = f"{store}/snapshot={max(numbers, default=0) + 1}"
     table = f"counter_snapshot_{uuid.uuid4().hex[:12]}"
@@ -109,7 +101,7 @@ def increment_counters(spark: SparkSession, deltas: DataFrame, store: str,
     finally:
         for name in declared:
             spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    return spark.read.parquet(target)
+    return spark.read.schema(_TOTALS).parquet(target)
 
 
 def running_counters(deltas: DataFrame, order: str = "seq", seq_block: int = DEFAULT_SEQ_BLOCK) -> DataFrame:

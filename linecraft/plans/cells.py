@@ -146,11 +146,11 @@ def batched_cell_merges(spark: SparkSession, data_dir: str, batches: int = 10,
         fresh = (spark.table(f"{prefix}_puts").where(F.col("batch") == b)
                  .select(*CELL, "value", "version", "seq").withColumn("batch", F.lit(b)))
         merged = fresh if snapshot is None else keep_newer(spark.table(snapshot), fresh)
-        snapshot = f"{prefix}_snapshot_{b}"
+        snapshot, snapshot_schema = f"{prefix}_snapshot_{b}", merged.schema
         (merged.write.bucketBy(n, *CELL).sortBy(*CELL)
          .option("path", f"{root}/snapshot={b}").saveAsTable(snapshot))
         tables.append(snapshot)
-    result = spark.read.parquet(f"{root}/snapshot={batches - 1}")
+    result = spark.read.schema(snapshot_schema).parquet(f"{root}/snapshot={batches - 1}")
     for table in tables:
         spark.sql(f"DROP TABLE IF EXISTS `{table}`")
     return result.select("row_key", "family", "qualifier", "value", "version", "seq", "batch")

@@ -7,9 +7,10 @@ the increment reached the store, possibly long after its day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linecraft.functions.fields import calendar_date
 from linecraft.operators.counters import (
     COUNTER,
     apply_batch,
@@ -185,3 +186,40 @@ def approx_distinct_domains_per_day(spark: SparkSession, data_dir: str,
 def approx_hot_domains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` domains with the most increments, with exact counts."""
     return top_by_count(hit_deltas(spark, data_dir), "domain", k, alias="hits")
+
+
+TRENDING_DOMAINS_SQL = """
+WITH h AS (SELECT day, TRY_CAST(day AS DATE) AS date, domain, CAST(sum(delta) AS BIGINT) AS hits FROM hit_deltas
+           WHERE family = 'info' AND regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(day AS DATE) IS NOT NULL
+           GROUP BY ALL),
+d AS (SELECT DISTINCT day, date FROM h),
+w AS (SELECT d.day, h.domain, coalesce(sum(h.hits) FILTER (WHERE d.date - h.date < 7), 0) AS this_week,
+             coalesce(sum(h.hits) FILTER (WHERE d.date - h.date >= 7), 0) AS last_week
+      FROM d JOIN h ON h.date <= d.date AND h.date > d.date - 14 GROUP BY ALL)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY this_week - last_week DESC, domain) AS INTEGER) AS place, domain,
+       CAST(this_week AS BIGINT) AS this_week, CAST(last_week AS BIGINT) AS last_week, CAST(this_week - last_week AS BIGINT) AS growth
+FROM w WHERE this_week > last_week QUALIFY place <= 10
+"""
+
+
+def growth_by_day(hits: DataFrame, days: int = 7) -> DataFrame:
+    """(date, domain, this_week, last_week) for each date that occurs and every domain hit in the two spans of ``days`` up to it.
+
+    The hits of a domain on a date (``date``, ``domain``, ``hits``) are added to all dates whose spans hold
+    them, so dates without rows need no filling and no domain's history is one task's work.
+    """
+    spread = hits.select("domain", "hits", "date", F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1))).alias("ago")).select(
+        "domain", "hits", "ago", F.date_add("date", F.col("ago")).alias("date"))
+    total = lambda within: F.coalesce(F.sum(F.when(within, F.col("hits"))), F.lit(0)).cast("long")
+    return (spread.join(hits.select("date").distinct(), "date", "left_semi").groupBy("date", "domain")
+            .agg(total(F.col("ago") < days).alias("this_week"), total(F.col("ago") >= days).alias("last_week")))
+
+
+def trending_domains(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
+    """Per day, the domains in family ``info`` whose hits over a week grew most against the week before."""
+    dated = hit_deltas(spark, data_dir).where("family = 'info'").withColumn("date", calendar_date("day")).where("date is not null")
+    growth = (growth_by_day(counter_totals(dated, ["date", "domain"], "hits"))
+              .withColumn("growth", F.col("this_week") - F.col("last_week")).where("growth > 0"))
+    most_first = Window.partitionBy("date").orderBy(F.desc("growth"), "domain")
+    return growth.withColumn("place", F.row_number().over(most_first)).where(F.col("place") <= most).select(
+        F.date_format("date", "yyyy-MM-dd").alias("day"), "place", "domain", "this_week", "last_week", "growth")

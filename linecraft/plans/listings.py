@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecraft.operators.similarity import related_items
 from linecraft.operators.text import explode_postings, inverted_index, term_frequencies
 from linecraft.sources.delimited import extract_columns
 from linecraft.sources.lines import read_line_table
@@ -76,3 +77,19 @@ FROM listing_lines
 def extract_listing_columns(spark: SparkSession, data_dir: str, patterns=LISTING_PATTERNS) -> DataFrame:
     """Shop host, item number and first search term of every listing line, captured by pattern."""
     return extract_columns(listing_lines(spark, data_dir), patterns)
+
+
+RELATED_SEARCH_TERMS_SQL = f"""
+WITH p AS (SELECT DISTINCT term, url FROM ({_POSTINGS_SQL})),
+n AS (SELECT term, count(*) AS n FROM p GROUP BY term),
+s AS (SELECT a.term, b.term AS related, count(*) AS urls FROM p a JOIN p b ON a.url = b.url AND a.term <> b.term GROUP BY ALL),
+r AS (SELECT s.*, urls / (a.n + b.n - urls) AS similarity FROM s JOIN n a ON s.term = a.term JOIN n b ON s.related = b.term)
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY similarity DESC, urls DESC, related) AS INTEGER) AS place,
+       related, urls, similarity FROM r QUALIFY place <= 10
+"""
+
+
+def related_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every search term the ten that share the largest part of their listings with it."""
+    related = related_items(explode_postings(listing_lines(spark, data_dir)), "term", "url")
+    return related.select("term", F.col("rank").alias("place"), "related", F.col("shared").alias("urls"), "similarity")

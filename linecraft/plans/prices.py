@@ -211,7 +211,7 @@ def prices_by_initial(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or new_run_dir(spark, "prices_by_initial")
     rows = bucketed_prices(price_lines(spark, data_dir), buckets).good
     write_sorted_buckets(rows, "bucket", "symbol", "line", f"{out}/buckets")
-    written = spark.read.text(f"{out}/buckets", lineSep="\n")
+    written = spark.read.schema("value string, bucket int").text(f"{out}/buckets", lineSep="\n")
     return written.select(
         F.col("bucket").cast("int").alias("bucket"),
         field(split_fields("value", ","), 1).alias("symbol"),

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from linecraft.operators.groups import distinct_count_by, group_leaders, top_by_count
 from linecraft.operators.text import explode_tokens, word_count as count_words
@@ -104,6 +105,36 @@ def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_leaders(counts, ["path"], "count").select("path", "word", "count")
 
 
+DISTINCTIVE_WORDS_PER_FILE_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+w AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT path, word, count, files, round(count * ln((SELECT count(DISTINCT path) FROM c) / files), 6) AS score
+      FROM c JOIN w USING (word))
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS place, word, count, files, score
+FROM s WHERE score > 0 QUALIFY place <= 10
+"""
+
+
+def distinctive_words(counts: DataFrame, most: int = 10) -> DataFrame:
+    """(path, place, word, count, files, score) of the words that set each file apart, from counts by path and word.
+
+    A word scores its count times the log of how rare it is among the files, rounded to six decimals. Ties go to the
+    smaller word; words that every file has score nothing and are left out.
+    """
+    files = counts.select("path").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") < files)
+    score = F.round(F.col("count") * F.log(F.lit(files) / F.col("files")), 6)
+    best = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).where("score > 0")
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
+            .select("path", "place", "word", "count", "files", "score"))
+
+
+def distinctive_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words of each text file that are frequent there and rare in the others."""
+    return distinctive_words(materialize(word_count_by_file(spark, data_dir), new_run_dir(spark, "distinctive_words")))
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens over all files with their counts.
 
