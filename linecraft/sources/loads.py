@@ -7,6 +7,7 @@ takes its files again. Only one run at a time may load into the same folder.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,9 @@ def read_loads(spark: SparkSession, root: str, part: str, schema: str) -> DataFr
 
 def text_files_in(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(file) for every text file that ``paths`` name or hold, as a line reader reports it."""
-    return spark.createDataFrame([(name,) for name in spark.read.text(paths).inputFiles()], "file string")
+    # A line reader writes file:/a where the listing has file:///a.
+    names = [re.sub("^([a-z0-9]+):///", r"\1:/", name) for name in spark.read.text(paths).inputFiles()]
+    return spark.createDataFrame([(name,) for name in names], "file string")
 
 
 def as_path(file: str) -> str:
