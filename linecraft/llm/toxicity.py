@@ -7,6 +7,7 @@ or reported speech, and a logistic model turns the two sums into a score.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 import zlib
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.llm.common import hash_sample, is_held_out, read_corpus_table
+from linecraft.sources.workspace import materialize, new_run_dir
 
 #: Labelled documents a model learns from at most, and terms its lexicon keeps at most.
 TRAINING_ROWS = 20_000
@@ -26,10 +28,12 @@ TOXIC_FROM = 0.3
 
 _WORD = re.compile(r"\w+")
 _WINDOW = 60
-_OPENING, _CLOSING = "\"“„«‹", "\"”“»›"
+#: Quotations within one line; marks are paired from its start.
+_QUOTATION = re.compile(r'"[^"\n]*"|“[^”\n]*”|„[^“”\n]*[“”]|«[^»\n]*»|‹[^›\n]*›')
 #: Words that announce somebody else's words, in the languages of the corpus.
 _REPORTING = re.compile(r"\b(said|says|wrote|writes|quoted?|called|reported|sagte|schrieb|nannte|a dit|écrit|dijo|escribió)\b")
 _CACHED_WORDS = 200_000
+_CACHED_STATES = 100_000
 
 
 def allowed_errors(term: str) -> int:
@@ -59,9 +63,12 @@ class LexiconAutomaton:
                 node = self.children[node][char]
                 self.budget[node] = max(self.budget[node], errors)
             self.term[node] = term
+        self.cache = {}
+        self._forget_states()
+
+    def _forget_states(self) -> None:
         self.ids, self.states, self.steps, self.accepts = {}, [], [], []
         self.start = self._state({0: 0})
-        self.cache = {}
 
     def _state(self, reached: dict[int, int]) -> int:
         """The number of a state, after adding nodes reached by leaving out letters; -1 if none is left."""
@@ -99,6 +106,8 @@ class LexiconAutomaton:
         """(errors, term) of the nearest term, the first in order among equals; None if there is none."""
         if word in self.cache:
             return self.cache[word]
+        if len(self.states) >= _CACHED_STATES:
+            self._forget_states()
         state = self.start
         for char in word:
             to = self.steps[state].get(char)
@@ -125,12 +134,11 @@ def _automaton(terms: tuple[str, ...]) -> LexiconAutomaton:
     return LexiconAutomaton(terms)
 
 
-def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether a hit stands in quotation marks or after a reporting word within its window."""
-    before, after = text[max(0, start - _WINDOW):start], text[end:end + _WINDOW]
-    opened = max((before.rfind(c) for c in _OPENING), default=-1)
-    inside = opened >= 0 and not any(c in before[opened + 1:] for c in _CLOSING) and any(c in after for c in _CLOSING)
-    return inside or bool(_REPORTING.search(before))
+def is_quoted(text: str, start: int, end: int, quotations: list[tuple[int, int]]) -> bool:
+    """Whether a hit stands in a quotation that begins and ends within its window, or after a reporting word there."""
+    at = bisect.bisect_right(quotations, (start, len(text))) - 1
+    inside = at >= 0 and start - _WINDOW <= quotations[at][0] and end <= quotations[at][1] - 1 <= end + _WINDOW
+    return inside or bool(_REPORTING.search(text[max(0, start - _WINDOW):start]))
 
 
 def hit_sums(text: str | None, model: ToxicityModel) -> tuple[float, float]:
@@ -140,9 +148,10 @@ def hit_sums(text: str | None, model: ToxicityModel) -> tuple[float, float]:
     hits = {w: h for w in set(_WORD.findall(lowered)) if (h := nearest(w)) and not (h[0] and w in model.exempt)}
     sums = [0.0, 0.0]
     if hits:
+        quotations = [m.span() for m in _QUOTATION.finditer(lowered)]
         for match in _WORD.finditer(lowered):
             if hit := hits.get(match.group()):
-                sums[is_quoted(lowered, *match.span())] += 1 - hit[0] / len(hit[1])
+                sums[is_quoted(lowered, *match.span(), quotations)] += 1 - hit[0] / len(hit[1])
     return sums[0], sums[1]
 
 
@@ -185,10 +194,11 @@ def learn_toxicity(labelled: DataFrame, least_documents: int = 4, least_share: f
     A term is a word that toxic documents hold far more often than others (a log
     odds ratio over three standard errors), in at least ``least_documents`` and
     ``least_share`` of them. Rows without a text or label are ignored; without
-    both labels the model has no terms and scores every text the same.
+    both labels, or words that tell them apart, the model has no terms and finds no text toxic.
     """
     rows = _one_of_each_family(labelled.where("toxic in (0, 1) and text is not null")
                                .select("text", F.col("toxic").cast("int").alias("toxic")))
+    rows = materialize(rows, new_run_dir(rows.sparkSession, "toxicity"))
     totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
         return ToxicityModel()
@@ -201,6 +211,8 @@ def learn_toxicity(labelled: DataFrame, least_documents: int = 4, least_share: f
     found = (counts.where((F.col("bad") >= least) & (F.length("word") >= 3) & (F.col("bad") > 3 * F.col("good")))
              .where(odds / error > 3).orderBy(F.desc("bad"), "word").limit(LEXICON_TERMS))
     terms = tuple(sorted(r["word"] for r in found.collect()))
+    if not terms:
+        return ToxicityModel()
 
     @F.pandas_udf("boolean")
     def resembles(texts: pd.Series) -> pd.Series:
