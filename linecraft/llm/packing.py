@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Callable
@@ -31,7 +32,10 @@ SEQUENCE_TOKENS = 2048
 GROUPS = 800
 LARGE_FROM = 8
 SEPARATOR_ID = 0
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE, SPARE_TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+#: The vocabulary's one special token, which texts can hold, and the run of blanks from which on the faster encoder may fail.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+LONG_BLANKS = 100_000
 
 #: The split pattern that belongs to the vocabulary file.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,12 +43,22 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(folder: str) -> Callable[[str], list[int]]:
-    """Token ids of a whole text; the strings of special tokens are ordinary text."""
+    """Token ids of a whole text; the string of a special token has that token's id."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, TOKENIZER_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    spare = functools.cache(lambda: Tokenizer.from_file(os.path.join(folder, SPARE_TOKENIZER_FILE)))
+    blanks = re.compile(r"\s{%d}" % LONG_BLANKS)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANKS and blanks.search(text):
+            return spare().encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_dir: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
