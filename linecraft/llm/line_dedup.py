@@ -20,8 +20,8 @@ NEAR = 0.25
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line without the blanks around it."""
-    return F.xxhash64(F.trim(line))
+    """Hash of a line without the blanks around it, a carriage return at its end included."""
+    return F.xxhash64(F.btrim(line, F.lit(" \r")))
 
 
 def shared_lines(documents: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
@@ -31,7 +31,7 @@ def shared_lines(documents: DataFrame, site: str = "source", least_sites: int =
     lines and rows without a site or doc_id don't count.
     """
     lines = (documents.select("doc_id", F.col(site).cast("string").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-             .where("site is not null and doc_id is not null and trim(line) <> ''")
+             .where("site is not null and doc_id is not null and btrim(line, ' \\r') <> ''")
              .select("doc_id", "site", line_hash(F.col("line")).alias("line")))
     spread = (lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"), F.min("doc_id").alias("keeper"))
               .select("line", "keeper", F.hll_sketch_estimate("sites").alias("sites"))
@@ -53,18 +53,21 @@ def remove_shared_lines(documents: DataFrame, site: str = "source", least_sites:
     """
     shared = shared_lines(documents, site, least_sites)
     found = (documents.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_hash))).alias("line"))
-             .join(shared, "line").where("doc_id <> keeper")
-             .groupBy(F.col("doc_id").alias("__doc_id")).agg(F.collect_set("line").alias("__shared")))
-    joined = documents.join(found, F.col("doc_id") == F.col("__doc_id"), "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("__shared", line_hash(line)))
-    cleaned = joined.withColumn("__kept", F.when(F.col("__shared").isNotNull(), kept))
-    text = F.when(F.col("__kept").isNull(), F.col("text")).otherwise(F.array_join("__kept", "\n"))
-    columns = {"text": text, "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length(text))
-               if "n_chars" in documents.columns else None}
-    removed = F.when(F.col("__kept").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size("__kept"))
-    return cleaned.select(*[columns[c].cast(documents.schema[c].dataType).alias(c) if columns.get(c) is not None else F.col(c)
-                            for c in documents.columns if c != "lines_removed"], removed.alias("lines_removed"))
+             .join(shared, "line").where("doc_id <> keeper").groupBy("doc_id").agg(F.collect_set("line").alias("shared")))
+    # The caller's columns travel in a struct, where their names can't clash with those used here.
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    lines = F.split("row.text", "\n")
+    kept = F.filter(lines, lambda line: ~F.array_contains("shared", line_hash(line)))
+    cleaned = rows.join(found, F.col("row.doc_id") == F.col("doc_id"), "left").select(
+        "row", F.when(F.col("shared").isNotNull(), kept).alias("kept"))
+    changed = F.col("kept").isNotNull()
+    text = F.when(changed, F.array_join("kept", "\n")).otherwise(F.col("row.text"))
+    columns = {c: F.col(f"row.`{c}`") for c in documents.columns if c != "lines_removed"} | {"text": text}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length(text)).otherwise(columns["n_chars"])
+    removed = F.when(changed, F.size(lines) - F.size("kept")).otherwise(0)
+    return cleaned.select(*[value.cast(documents.schema[c].dataType).alias(c) for c, value in columns.items()],
+                          removed.alias("lines_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
