@@ -20,11 +20,16 @@ HASH_BITS = 14
 MOST_LANGUAGES = 500
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 #: Characters hashed at a time; longer texts are read in overlapping parts.
 _PART = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions, superscripts and other numerals are not."""
+    return any(found.group().isalpha() for found in _MAYBE_LETTER.finditer(text))
+
+
 def hashed_trigrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of (columns, starts, rows): the hashed trigrams of whole lower-cased texts, where each
     text part begins in them, and the text it belongs to."""
@@ -73,7 +78,7 @@ class LanguageModel:
                     np.add.at(sums[:, at], rows, np.add.reduceat(table[columns], starts))
             best = sums.argmax(axis=1)
             score = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-        known = np.array([bool(self.languages) and bool(_LETTER.search(t)) for t in texts], dtype=bool)
+        known = np.array([bool(self.languages) and has_letter(t) for t in texts], dtype=bool)
         return pd.DataFrame({
             "lang_pred": [self.languages[best[i]] if k else UNKNOWN for i, k in enumerate(known)],
             "score": np.where(known, score, 0.0) if self.languages else np.zeros(len(texts))})

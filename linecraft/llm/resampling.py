@@ -147,8 +147,8 @@ def radix_ranked(rows: DataFrame, keys: list[str], folder: str, block_rows: int
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     # At first the order within a block doesn't matter, only that it is settled.
     placed = rows.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("long")).withColumn("place", F.lit(0).cast("long"))
-    for number, (key, shift) in enumerate(
-            (k, s) for k in reversed(keys) for s in range(0, (ends[f"max_{k}"] - ends[f"min_{k}"]).bit_length(), DIGIT_BITS)):
+    digits = [(k, s) for k in reversed(keys) for s in range(0, (ends[f"max_{k}"] - ends[f"min_{k}"]).bit_length(), DIGIT_BITS)]
+    for number, (key, shift) in enumerate(digits or [(keys[0], 0)]):
         numbered = _numbering(columns, key, ends[f"min_{key}"], shift, settled=number > 0)
         held = materialize(placed.groupBy("block").applyInPandas(numbered, f"{kinds}, block long, digit long, within long"),
                            f"{folder}/pass-{number}")
