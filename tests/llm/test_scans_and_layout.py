@@ -187,3 +187,25 @@ def test_packed_ids_are_the_tokenizer_s(spark):
             at += r.length
         assert at == len(ids)
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
+
+
+def test_packed_ids_of_special_tokens_and_long_blanks():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    plain, encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), packing.text_encoder(folder)
+    for text in ("end<|endoftext|> next <|endoftext|><|endoftext|>", "a <|endoftext| >", "x" + " " * 2_000_000 + "y", "\n" * 150_000):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_insult_between_two_quotations_is_not_quoted():
+    # Made-up insult.
+    model = toxicity.ToxicityModel(terms=("villain",))
+    assert toxicity.hit_sums('"hi" you villain and "bye"', model) == (1.0, 0.0)
+    assert toxicity.hit_sums('"hi" and "you villain" too', model) == (0.0, 1.0)
+    assert toxicity.hit_sums('one " mark\nyou villain "', model) == (1.0, 0.0)
+
+
+def test_numerals_are_no_letters():
+    assert not any(map(language_id.has_letter, ("½ ² Ⅷ 12 _", "", "!?")))
+    assert language_id.has_letter("½ é")

@@ -158,3 +158,12 @@ def test_thinning_keeps_every_listed_row(spark):
     assert listed.join(kept, "doc_id", "left_anti").isEmpty()
     assert listed.count() <= kept.count() < listed.count() + 200
     assert thin_out(rows, listed.where("doc_id < 0"), "doc_id").isEmpty()
+
+
+def test_line_dedup_keeps_the_values_of_other_columns(spark):
+    names = ["shared", "kept", "row", "line", "__kept", "__shared", "a.b"]
+    rows = [(i, f"own {i}\r\nshared line\r\n" if i % 2 else f"own {i}\nshared line", f"s{i}", *[f"{n}{i}" for n in names]) for i in range(8)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    found = {r.doc_id: tuple(r) for r in line_dedup.remove_shared_lines(table).collect()}
+    assert all(found[i][2:-1] == rows[i][2:] for i in range(8))
+    assert found[0][1] == rows[0][1] and found[1][1] == "own 1\r\n" and found[2][1] == "own 2"
