@@ -34,9 +34,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of similar documents the one with the smallest doc_id."""
-    groups = jaccard_groups(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep of each group of similar documents the one with the smallest doc_id.
+
+    Of rows with the same doc_id and text one stays. Rows without a doc_id are told apart by their text.
+    """
+    key = F.coalesce("doc_id", -F.abs(F.xxhash64("text")))
+    groups = jaccard_groups(docs.select(key.alias("doc_id"), "text"), SHINGLE_WORDS, SIMILAR_PERCENT)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
+    kept = docs.join(copies, key == copies["copy"], "left_anti")
+    again = materialize(docs.groupBy(key.alias("again"), F.xxhash64("text").alias("again_text")).agg(F.count("*").alias("rows"))
+                        .where("rows > 1"), f"{new_run_dir(spark, 'repeated')}/rows")
+    same = (key == again["again"]) & (F.xxhash64("text") == again["again_text"])
+    return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
