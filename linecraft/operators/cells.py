@@ -18,6 +18,7 @@ from linecraft.sources.workspace import path_exists
 
 CELL = ["row_key", "family", "qualifier"]
 PUT_COLUMNS = ["row_key", "family", "qualifier", "version", "seq", "value"]
+_PUTS = "row_key string, family string, qualifier string, version bigint, seq bigint, value string"
 
 
 def recency() -> Column:
@@ -58,13 +59,17 @@ def put_cells(spark: SparkSession, puts: DataFrame, store: str) -> DataFrame:
     batch adds nothing and cells the batch does not touch survive. Appending
     writes new files beside the existing ones; the files being read are never
     rewritten. Returns the whole store.
+
+    Every batch has its own files. Their statistics say which can hold a ``seq`` between the smallest and the
+    largest of the new batch, and only those are read.
     """
     batch = distinct_puts(puts)
     if path_exists(spark, store):
-        held = spark.read.parquet(store).select("seq")
+        first, last = puts.agg(F.min("seq"), F.max("seq")).first()
+        held = spark.read.schema(_PUTS).parquet(store).where(F.col("seq").between(F.lit(first), F.lit(last))).select("seq")
         batch = batch.join(held, on="seq", how="left_anti")
     batch.select(*PUT_COLUMNS).write.mode("append").parquet(store)
-    return spark.read.parquet(store).select(*PUT_COLUMNS)
+    return spark.read.schema(_PUTS).parquet(store)
 
 
 def latest_cells(puts: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:

@@ -132,7 +132,7 @@ def dividend_day_closes(spark: SparkSession, data_dir: str, out: str | None = No
     """Dividend-day closes, also written as unquoted ``symbol,date,adj_close`` lines.
 
     The text output fails if ``out/lines`` exists unless ``replace`` is set, in
-    which case a new generation of the output is published beside the old.
+    which case the new lines take the place of the old ones.
     """
     out = out or new_run_dir(spark, "dividend_day_closes")
     result = materialize(dividend_closes(price_lines(spark, data_dir), dividend_lines(spark, data_dir)),
@@ -201,8 +201,11 @@ FROM f WHERE len(f) >= 2 AND f[2] <> '' AND f[2] <> 'stock_symbol'
 
 
 def prices_by_initial(spark: SparkSession, data_dir: str, out: str | None = None,
-                      buckets: int = BUCKETS) -> DataFrame:
-    """File price lines into initial-letter buckets, each bucket's files sorted by symbol.
+                      buckets: int = BUCKETS, split_hot_buckets: bool = False) -> DataFrame:
+    """File price lines into initial-letter buckets, each one text file sorted by symbol.
+
+    With ``split_hot_buckets`` a large bucket becomes several files, whose name order is the symbol
+    order, instead of one task's work.
 
     Returns the written bucket files read back as ``(bucket, symbol, line)``:
     the bucket comes from each file's folder and the symbol from its line, so
@@ -210,8 +213,10 @@ def prices_by_initial(spark: SparkSession, data_dir: str, out: str | None = None
     """
     out = out or new_run_dir(spark, "prices_by_initial")
     rows = bucketed_prices(price_lines(spark, data_dir), buckets).good
-    write_sorted_buckets(rows, "bucket", "symbol", "line", f"{out}/buckets")
-    written = spark.read.schema("value string, bucket int").text(f"{out}/buckets", lineSep="\n")
+    write_sorted_buckets(rows, "bucket", "symbol", "line", f"{out}/buckets", split_hot_buckets)
+    written = spark.read.text(f"{out}/buckets", lineSep="\n")
+    if "bucket" not in written.columns:  # no line was filed, so there is no folder to name one
+        written = written.withColumn("bucket", F.lit(None))
     return written.select(
         F.col("bucket").cast("int").alias("bucket"),
         field(split_fields("value", ","), 1).alias("symbol"),

@@ -9,11 +9,12 @@ are read back split at LF only, so a carriage return inside a value survives.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.sources.workspace import list_subfolders, path_exists
+from linecraft.sources.workspace import move_visible, path_exists
 
 # The folder layout of a stored run: year/month/day/hour/minute/second.
 RUN_FOLDER_FORMAT = "%Y/%m/%d/%H/%M/%S"
@@ -34,28 +35,26 @@ def write_lines(df: DataFrame, columns: list[str | Column], path: str, sep: str
                 replace: bool = False) -> str:
     """Write ``columns`` joined by ``sep`` as plain text lines; returns the folder written.
 
-    Fails when ``path`` already exists, unless ``replace`` is set: a replacing
-    write publishes a new generation folder ``path/generation=N`` and leaves
-    the earlier generations in place, and ``read_lines_output`` reads the
-    newest one.
+    Fails when ``path`` already exists, unless ``replace`` is set. A replacing write
+    first stores the new lines in a hidden folder inside ``path``, then moves what was there to another
+    hidden folder and the new files to their place. Readers pass over hidden folders, so they find only the
+    new lines; nothing is deleted.
     """
-    target = f"{path}/generation={_newest_generation(df.sparkSession, path) + 1}" if replace else path
-    df.select(joined_line(columns, sep)).write.mode("error").text(target)
-    return target
-
-
-def _newest_generation(spark: SparkSession, path: str) -> int:
-    """Highest ``generation=N`` folder inside ``path``, 0 when there is none."""
-    numbers = [int(name.split("=", 1)[1]) for name in list_subfolders(spark, path)
-               if name.startswith("generation=")]
-    return max(numbers, default=0)
+    spark = df.sparkSession
+    lines = df.select(joined_line(columns, sep))
+    if not replace or not path_exists(spark, path):
+        lines.write.mode("error").text(path)
+        return path
+    run = uuid.uuid4().hex
+    lines.write.mode("error").text(f"{path}/_new-{run}")
+    move_visible(spark, path, f"{path}/_replaced-{run}")
+    move_visible(spark, f"{path}/_new-{run}", path)
+    return path
 
 
 def read_lines_output(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text output written by ``write_lines``: the newest generation if any."""
-    newest = _newest_generation(spark, path)
-    target = f"{path}/generation={newest}" if newest else path
-    return spark.read.text(target, lineSep="\n").withColumnRenamed("value", "line")
+    """Lines of a text output written by ``write_lines``."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def write_key_value(df: DataFrame, key: str, value: str, path: str) -> str:

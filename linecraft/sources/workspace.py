@@ -71,6 +71,17 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
 
 
+def move_visible(spark: SparkSession, source: str, target: str) -> None:
+    """Move every file and folder directly inside ``source`` to the folder ``target``, hidden ones excepted."""
+    fs, folder = _fs_path(spark, source)
+    _, to = _fs_path(spark, target)
+    fs.mkdirs(to)
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")) and not fs.rename(status.getPath(), to.suffix(f"/{name}")):
+            raise RuntimeError(f"could not move {name} from {source} to {target}")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet at a new path and return a DataFrame reading it.
 

@@ -99,7 +99,7 @@ def test_raw_text_files_round_trip(spark, scratch_dir):
     assert offsets == [(0, "ab"), (4, "é"), (7, ""), (8, "z")]
 
 
-def test_run_folders_and_replaced_generations(spark, scratch_dir):
+def test_run_folders_and_replaced_lines(spark, scratch_dir):
     df = spark.createDataFrame([("1996", "p", 3.0), (None, "q", None)], "year string, player_id string, runs double")
     root = f"{scratch_dir}/runs"
     write_run(df, ["year", "player_id", "runs"], root, dt.datetime(2013, 4, 5, 6, 7, 8))
@@ -113,6 +113,9 @@ def test_run_folders_and_replaced_generations(spark, scratch_dir):
     write_lines(df, ["year", "player_id"], out, ",", replace=True)
     write_lines(df.limit(1), ["player_id"], out, ",", replace=True)
     assert [r.line for r in read_lines_output(spark, out).collect()] == ["p"]
+    assert [r.value for r in spark.read.text(out).collect()] == ["p"]
+    with pytest.raises(Exception):
+        write_lines(df, ["year"], out)
 
 
 def test_unpivot_rows_to_puts(spark):
