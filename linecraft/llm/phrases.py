@@ -171,8 +171,9 @@ def surviving_phrases(texts: DataFrame, lengths: range, frequent: np.ndarray | N
     """A filter with the bits of all phrases of ``lengths`` that occur ``least`` times, and of few others.
 
     ``total`` is the number of these phrases, repeats included. Each task sends one summary per range of
-    hashes, with all it has counted; the summaries of a range are merged under its capacity. What is sent to the
-    driver and back to the tasks has a fixed size.
+    hashes, with all it has counted; the summaries of a range are merged under its capacity. They hold 32 bits of each hash
+    besides those of the range: phrases that agree in them are counted together, which can only let more survive. What is
+    sent to the driver and back to the tasks has a fixed size.
     """
     spark = texts.sparkSession
     wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (least * capacity) + 1)
@@ -189,8 +190,9 @@ def surviving_phrases(texts: DataFrame, lengths: range, frequent: np.ndarray | N
             edges = np.searchsorted(held.hashes, np.arange(ranges, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.zeros(1, int)
             for at, (a, b) in enumerate(zip(edges, np.append(edges[1:], len(held.hashes)))):
                 if a < b:
-                    lists = [pa.array([x[a:b]], pa.list_(pa.int64())) for x in (held.hashes.view(np.int64), held.counts)]
-                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), *lists], ["range", "hashes", "counts"])
+                    short = ((held.hashes[a:b] << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([short], pa.list_(pa.int32())),
+                                                      pa.array([held.counts[a:b]], pa.list_(pa.int64()))], ["range", "hashes", "counts"])
 
         for batch in batches:
             for words, _ in _portions(batch.to_pandas()):
@@ -212,14 +214,14 @@ def surviving_phrases(texts: DataFrame, lengths: range, frequent: np.ndarray | N
         merged = defaultdict(lambda: Summary(room, least))
         for batch in batches:
             for at, hashes, counts in zip(batch["range"].to_pylist(), batch["hashes"], batch["counts"]):
-                merged[at].add(hashes.values.to_numpy().view(np.uint64), counts.values.to_numpy())
+                merged[at].add(hashes.values.to_numpy().view(np.uint32).astype(np.uint64), counts.values.to_numpy())
         for at, summary in merged.items():
             marks = np.zeros(slots, dtype=bool)
-            marks[(summary.frequent() >> np.uint64(64 - FILTER_BITS)).astype(np.int64) & (slots - 1)] = True
+            marks[(summary.frequent() >> np.uint64(32 - FILTER_BITS + bits)).astype(np.int64)] = True
             yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([np.packbits(marks, bitorder="little").tobytes()])],
                                              ["range", "bits"])
 
-    found = (texts.mapInArrow(summarize, "range int, hashes array<long>, counts array<long>")
+    found = (texts.mapInArrow(summarize, "range int, hashes array<int>, counts array<long>")
              .repartition(ranges, "range").mapInArrow(merge, "range int, bits binary"))
     out = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
     for row in found.toLocalIterator():

@@ -55,7 +55,6 @@ def _texts(seed, count=150):
 
 @pytest.mark.parametrize("least, capacity, together", [(5, 2_000_000, 1 << 20), (12, 40, 200)])
 def test_collocations_equal_brute_force(spark, monkeypatch, least, capacity, together):
-    monkeypatch.setattr(phrases, "SPARE", 1)
     monkeypatch.setattr(phrases, "_AT_ONCE", together)
     rows = _texts(least)
     table = spark.createDataFrame([(i, t, lang, *"xxxxxx") for i, (t, lang) in enumerate(rows)], DOCUMENTS)
