@@ -1,37 +0,0 @@
-"""Built-in column expressions for parsing delimited lines and free text."""
-
-from linecraft.functions.fields import (
-    ASCII_CONTROLS_AND_SPACE,
-    decimal_number,
-    field,
-    float32,
-    non_empty_pieces,
-    nullify,
-    split_fields,
-    strict_int,
-    trim_controls,
-)
-from linecraft.functions.text import (
-    TOKEN_SEPARATORS,
-    initial_bucket,
-    lines_with_terminators,
-    split_lines,
-    tokens,
-)
-
-__all__ = [
-    "ASCII_CONTROLS_AND_SPACE",
-    "TOKEN_SEPARATORS",
-    "decimal_number",
-    "field",
-    "float32",
-    "initial_bucket",
-    "lines_with_terminators",
-    "non_empty_pieces",
-    "nullify",
-    "split_fields",
-    "split_lines",
-    "strict_int",
-    "tokens",
-    "trim_controls",
-]
