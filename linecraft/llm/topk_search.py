@@ -12,7 +12,9 @@ from linecraft.llm.common import read_corpus_table
 
 #: Rows of one block of candidates and of one block of queries: what a task holds in memory.
 BLOCK_ROWS = 16_384
-QUERY_ROWS = 4_096
+QUERY_ROWS = 65_536
+#: Queries scored at a time, which bounds the table of their scores.
+_SCORED_TOGETHER = 1_024
 _EXACT_IN_DOUBLE = 2.0**53
 
 
@@ -43,7 +45,7 @@ def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def threshold_top_k(query_ids, queries, row_ids, rows, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best rows of one block, by Fagin's threshold algorithm.
+    """Each query's ``k`` best ids of one block, by Fagin's threshold algorithm.
 
     Every dimension has a list of the rows sorted by their component. After
     reading all lists down to depth t, no row outside them can score more than
@@ -51,10 +53,21 @@ def threshold_top_k(query_ids, queries, row_ids, rows, k: int) -> pd.DataFrame:
     rows at the ends of the lists give a first kth score; the lists are then
     read to the first depth whose bound is below it, and all rows seen there
     are scored. Where no depth meets the bound, the lists are read to their end.
+    An id with several rows counts with its best one.
     """
-    n = len(row_ids)
     order = np.argsort(rows, axis=0, kind="stable")
-    ordered = np.take_along_axis(rows, order, axis=0)
+    lists = order, np.take_along_axis(rows, order, axis=0)
+    # The best k ids are among the best k * copies rows.
+    copies = int(np.unique(row_ids, return_counts=True)[1].max(initial=1))
+    parts = [slice(at, at + _SCORED_TOGETHER) for at in range(0, len(query_ids), _SCORED_TOGETHER)]
+    return pd.concat([_best_rows(query_ids[p], queries[p], row_ids, rows, lists, k * copies)
+                      .drop_duplicates(["query_row", "vec_id"]).groupby("query_row").head(k) for p in parts])
+
+
+def _best_rows(query_ids, queries, row_ids, rows, lists, k: int) -> pd.DataFrame:
+    """At least the ``k`` best rows for each query, best first; ``lists`` are the sorted positions and components."""
+    n = len(row_ids)
+    order, ordered = lists
 
     def seen(depth: int) -> np.ndarray:
         return np.arange(n) if 2 * depth >= n else np.unique(np.concatenate([order[:depth], order[n - depth:]]))
@@ -83,8 +96,7 @@ def threshold_top_k(query_ids, queries, row_ids, rows, k: int) -> pd.DataFrame:
         q, r = np.nonzero((scores >= least[:, None]) & (scores != -np.inf))
         found.append(pd.DataFrame({"query_id": query_ids[which][q], "query_row": which[q], "vec_id": row_ids[among][r],
                                    "score": scores[q, r].astype(np.int64)}))
-    out = pd.concat(found).sort_values(["query_row", "score", "vec_id"], ascending=[True, False, True])
-    return out.groupby("query_row").head(k)
+    return pd.concat(found).sort_values(["query_row", "score", "vec_id"], ascending=[True, False, True])
 
 
 def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_id",
