@@ -12,6 +12,7 @@ from linecraft.sources.workspace import materialize, new_run_dir
 
 #: Token positions that count; a substitution anywhere else in the span doesn't hide a match.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 4, 7))
+SPAN = 1 + max(map(max, MASKS))
 #: Words of the shortest items searched; fewer words are everyday phrases. Items too short for a mask are found as a whole.
 SHORTEST_ITEM = 4
 #: Words compared around a hit, and the share of them that must be equal.
@@ -28,7 +29,7 @@ def _words(text: str | Column) -> Column:
 def _masks(benchmark: DataFrame) -> dict[int, tuple[int, ...]]:
     """The masks by number, and under -n one of n words for each length n of items that are too short for the others."""
     words = F.size(_words("text"))
-    short = benchmark.where(words.between(SHORTEST_ITEM, max(map(max, MASKS)))).select(words.alias("n")).distinct().collect()
+    short = benchmark.where(words.between(SHORTEST_ITEM, SPAN - 1)).select(words.alias("n")).distinct().collect()
     return dict(enumerate(MASKS)) | {-r.n: tuple(range(r.n)) for r in short}
 
 
@@ -53,8 +54,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, equal_share, position): documents that hold a passage of a benchmark item.
 
     Words are lower-cased runs of letters and digits. A seed that a document and an
-    item share aligns the two; the pair counts if at least ``LEAST_EQUAL`` of up to
-    ``WINDOW`` words around the seed are equal, place by place. ``position`` is the
+    item share aligns the two; the pair counts if in any window of up to ``WINDOW`` words
+    that holds the seed at least ``LEAST_EQUAL`` are equal, place by place. ``position`` is the
     word where the best such window begins. Items of fewer than eight words are found
     where all their words stand in a row; those of fewer than ``SHORTEST_ITEM`` words are
     not searched. Null and empty texts match nothing.
@@ -69,16 +70,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = (hits.join(thin_out(documents.select("doc_id", F.col("text").alias("doc")), hits, "doc_id"), "doc_id")
              .join(benchmark.select("item_id", F.col("text").alias("item")), "item_id")
              .select("doc_id", "item_id", "hits", _words("doc").alias("doc"), _words("item").alias("item")))
-    before = F.least(F.lit((WINDOW - 8) // 2), "hit.doc_at", "hit.item_at")
     around = (pairs.select("doc_id", "item_id", "doc", "item", F.explode("hits").alias("hit"))
-              .withColumn("before", before)
-              .withColumn("size", F.least(F.lit(WINDOW), F.size("doc") - F.col("hit.doc_at") + F.col("before"),
-                                          F.size("item") - F.col("hit.item_at") + F.col("before"))))
+              .withColumn("before", F.least(F.lit(WINDOW - SPAN), "hit.doc_at", "hit.item_at"))
+              .withColumn("size", F.col("before") + F.least(F.lit(WINDOW), F.size("doc") - F.col("hit.doc_at"),
+                                                            F.size("item") - F.col("hit.item_at"))))
     begin = lambda side: F.col(f"hit.{side}_at") - F.col("before")
     same = F.zip_with(F.slice("doc", begin("doc") + 1, F.col("size")), F.slice("item", begin("item") + 1, F.col("size")),
                       lambda a, b: a == b)
-    return (around.select("doc_id", "item_id", begin("doc").alias("position"),
-                          (F.size(F.filter(same, lambda x: x)) / F.col("size")).alias("equal_share"))
+    # Where text or item end early, no window is shorter than the one with the seed in its middle.
+    middle = F.greatest(F.col("before") - (WINDOW - SPAN) // 2, F.lit(0))
+    last = F.least("before", F.greatest(middle, F.col("size") - WINDOW))
+    share = lambda at: (F.size(F.filter(F.slice("same", at + 1, WINDOW), lambda x: x))
+                        / F.least(F.lit(WINDOW), F.col("size") - at))
+    best = F.array_max(F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(share(at).alias("share"), (-at).alias("back"))))
+    return (around.select("doc_id", "item_id", "before", "size", begin("doc").alias("begin"), same.alias("same"))
+            .select("doc_id", "item_id", "begin", best.alias("best"))
+            .select("doc_id", "item_id", F.col("best.share").alias("equal_share"), (F.col("begin") - F.col("best.back")).alias("position"))
             .where(F.col("equal_share") >= LEAST_EQUAL).groupBy("doc_id", "item_id")
             .agg(F.max("equal_share").alias("equal_share"),
                  F.min_by("position", F.struct(-F.col("equal_share"), "position")).alias("position")))

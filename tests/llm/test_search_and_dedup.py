@@ -51,6 +51,15 @@ def test_threshold_stops_before_the_lists_end():
     assert found["vec_id"].tolist() == [3999, 3998, 3997]
 
 
+def test_top_k_counts_an_id_with_many_vectors_once(spark):
+    rows = [(1, [50 + i, 1]) for i in range(40)] + [(i, [i, 0]) for i in range(2, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    queries = spark.createDataFrame([(0, [1, 0])], table.schema)
+    for block_rows in (7, 1000):
+        found = topk_search.top_k_search(table, queries, 3, block_rows=block_rows).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in found] == [(1, 89), (8, 8), (7, 7)]
+
+
 def test_integer_components_skip_broken_vectors(spark):
     table = spark.createDataFrame([([0.5, -0.001],), ([float("nan")],), ([None, 1.0],), (None,), ([float("inf")],)], "v array<float>")
     assert [r[0] for r in table.select(topk_search.integer_components("v")).collect()] == [[128, -1], None, None, None, None]
@@ -142,6 +151,28 @@ def test_leaks_survive_substituted_words(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_leaks_equal_brute_force_over_all_windows(spark):
+    pick = random.Random(5)
+    items = [prose(1000 + i, pick.choice([9, 12, 15, 16, 20, 40])).split() for i in range(150)]
+    texts = []
+    for i, item in enumerate(items):
+        copy = [f"x{at}" if pick.random() < 0.2 else w for at, w in enumerate(item)]
+        texts.append(" ".join(prose(3000 + i, 20).split() + copy + prose(5000 + i, 20).split()))
+
+    def best(item, text):
+        """Share of the best window of 16 words, or of the whole item, that holds a seed."""
+        same = [a == b for a, b in zip(item, text.split()[20:])]
+        seeds = [at for at in range(len(item) - 7) if any(all(same[at + k] for k in mask) for mask in decontamination.MASKS)]
+        width = min(16, len(item))
+        return max((sum(same[at:at + width]) / width for seed in seeds
+                    for at in range(max(0, seed + 8 - width), min(seed, len(item) - width) + 1)), default=0)
+
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    expected = {(i, i) for i, item in enumerate(items) if best(item, texts[i]) >= 0.8}
+    assert len(expected) > 50 and expected <= found and all(d == i for d, i in found)
+
+
 def test_leaks_of_short_items(spark):
     items = ["What is the capital of France?", "Name the largest planet.", "What is", "how many legs has a red spider"]
     texts = [f"{prose(1, 50)} what is the capital of FRANCE {prose(2, 50)}", "What is the capital of Spain? What is the capital", "name the largest planet",
