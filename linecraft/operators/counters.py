@@ -181,3 +181,26 @@ def late_increments(deltas: DataFrame) -> DataFrame:
         F.count(F.when(late, 1)).alias("late_rows"),
         F.coalesce(F.sum(F.when(late, F.col("delta"))), F.lit(0)).cast("bigint").alias("late_delta"),
     )
+
+
+def redelivery_corrections(deltas: DataFrame) -> DataFrame:
+    """(day, family, domain, stored_total, true_total, correction) of the counters that repeated deliveries have thrown off.
+
+    Rows with one ``seq`` are deliveries of one increment. The stored total holds them all, the true one each ``seq`` once.
+    """
+    increments = deltas.groupBy("seq", *COUNTER).agg(F.first(F.col("delta").cast("bigint")).alias("delta"), F.count("*").alias("copies"))
+    totals = increments.groupBy(*COUNTER).agg(F.sum(F.col("delta") * F.col("copies")).alias("stored_total"), F.sum("delta").alias("true_total"))
+    return totals.where("stored_total <> true_total").withColumn("correction", F.col("true_total") - F.col("stored_total"))
+
+
+def correct_counters(spark: SparkSession, corrections: DataFrame, store: str) -> DataFrame:
+    """Add corrections to the counters in ``store`` and return the new totals.
+
+    Only counters that still hold the ``stored_total`` of their correction change, so applying corrections twice
+    changes nothing more. A counter that has moved on since needs corrections worked out anew.
+    """
+    current = read_counter_store(spark, store)
+    if current is None:
+        raise ValueError(f"no counters are stored in {store}")
+    due = corrections.join(current, COUNTER).where("total = stored_total").select(*COUNTER, F.col("correction").alias("delta"))
+    return increment_counters(spark, due, store)

@@ -14,16 +14,18 @@ from linecraft.functions.fields import calendar_date
 from linecraft.operators.counters import (
     COUNTER,
     apply_batch,
+    correct_counters,
     counter_row_view,
     counter_totals,
     increment_counters,
     late_increments,
+    redelivery_corrections,
     running_counters,
     snapshots_by_batch,
     utc_date,
 )
 from linecraft.operators.groups import distinct_count_by, group_leaders, top_by_count
-from linecraft.sources.workspace import new_run_dir
+from linecraft.sources.workspace import materialize, new_run_dir
 
 _ARRIVAL_DATE_SQL = "CAST(arrived AT TIME ZONE 'UTC' AS DATE)"
 
@@ -223,3 +225,24 @@ def trending_domains(spark: SparkSession, data_dir: str, most: int = 10) -> Data
     most_first = Window.partitionBy("date").orderBy(F.desc("growth"), "domain")
     return growth.withColumn("place", F.row_number().over(most_first)).where(F.col("place") <= most).select(
         F.date_format("date", "yyyy-MM-dd").alias("day"), "place", "domain", "this_week", "last_week", "growth")
+
+
+REDELIVERED_HIT_CORRECTIONS_SQL = """
+WITH i AS (SELECT seq, day, family, domain, any_value(delta) AS delta, count(*) AS copies FROM hit_deltas GROUP BY ALL),
+t AS (SELECT day, family, domain, CAST(sum(delta * copies) AS BIGINT) AS stored_total, CAST(sum(delta) AS BIGINT) AS true_total FROM i GROUP BY ALL)
+SELECT *, true_total - stored_total AS correction FROM t WHERE stored_total <> true_total
+"""
+
+
+def redelivered_hit_corrections(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Correct the counters in ``store`` that redelivered increments have thrown off, and return the corrections.
+
+    Without a store the increments are first added up in a new one, every delivery included.
+    """
+    deltas, out = hit_deltas(spark, data_dir), new_run_dir(spark, "hit_corrections")
+    if store is None:
+        store = f"{out}/counters"
+        increment_counters(spark, deltas, store)
+    corrections = materialize(redelivery_corrections(deltas), f"{out}/corrections")
+    correct_counters(spark, corrections, store)
+    return corrections

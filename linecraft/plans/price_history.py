@@ -155,3 +155,46 @@ def deepest_falls(prices: DataFrame) -> DataFrame:
 def deepest_stock_falls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deepest fall of each stock from an earlier peak, with both dates."""
     return deepest_falls(price_lines(spark, data_dir))
+
+
+# --- reinvested dividends ------------------------------------------------------
+
+REINVESTED_DIVIDEND_RETURNS_SQL = f"""
+WITH p AS (SELECT f[2] AS symbol, {_DATE_SQL.format(x='f[3]')} AS date, max({_DECIMAL_SQL.format(x='f[7]')}) AS price
+           FROM (SELECT string_split(line, ',') AS f FROM price_lines) GROUP BY ALL HAVING date IS NOT NULL AND price > 0),
+d AS (SELECT DISTINCT f[2] AS symbol, {_DATE_SQL.format(x='f[3]')} AS date, {_DECIMAL_SQL.format(x='f[4]')} AS amount
+      FROM (SELECT string_split(line, ',') AS f FROM dividend_lines)),
+w AS (SELECT *, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS before FROM p),
+g AS (SELECT w.symbol, w.date, w.price, 1 + coalesce(sum(amount), 0) / w.price AS growth FROM w
+      LEFT JOIN d ON d.symbol = w.symbol AND d.date > w.before AND d.date <= w.date GROUP BY w.symbol, w.date, w.price)
+SELECT symbol, min(date) AS first_date, max(date) AS last_date, arg_max(price, date) / arg_min(price, date) AS price_growth,
+       arg_max(price, date) / arg_min(price, date) * product(growth) AS total_growth FROM g GROUP BY symbol
+"""
+
+
+def investment_growth(prices: DataFrame, dividends: DataFrame) -> DataFrame:
+    """(symbol, first_date, last_date, price_growth, total_growth) of one share bought at a stock's first close.
+
+    A dividend buys more of the stock at the next close, that of its own date included; those up to the first
+    close or after the last one buy nothing. Prices and dividends are brought to one row for each symbol
+    and date first, so the window over a stock holds no more rows than it has days.
+    """
+    read = lambda lines, i: _with_fields(lines).select(_f(1).alias("symbol"), calendar_date(_f(2)).alias("date"), plain_decimal(_f(i)).alias("x"))
+    closes = read(prices, 6).where("date is not null and x > 0").select("symbol", "date", F.col("x").alias("price"), F.lit(0.0).alias("paid"))
+    paid = (read(dividends, 3).where("date is not null and x is not null").distinct()
+            .select("symbol", "date", F.lit(None).cast("double").alias("price"), F.col("x").alias("paid")))
+    days = closes.unionByName(paid).groupBy("symbol", "date").agg(F.max("price").alias("price"), F.sum("paid").alias("paid"))
+    latest_first = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    bought = (days.withColumn("bought", F.min(F.when(F.col("price").isNotNull(), F.col("date"))).over(latest_first))
+              .where("bought is not null").groupBy("symbol", "bought").agg(F.max("price").alias("price"), F.sum("paid").alias("paid")))
+    after_first = F.col("bought") > F.min("bought").over(Window.partitionBy("symbol"))
+    steps = bought.withColumn("growth", F.when(after_first, 1 + F.col("paid") / F.col("price")).otherwise(1.0))
+    return steps.groupBy("symbol").agg(
+        F.min("bought").alias("first_date"), F.max("bought").alias("last_date"),
+        (F.max_by("price", "bought") / F.min_by("price", "bought")).alias("price_growth"), F.product("growth").alias("growth"),
+    ).select("symbol", "first_date", "last_date", "price_growth", (F.col("price_growth") * F.col("growth")).alias("total_growth"))
+
+
+def reinvested_dividend_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stock has returned between its first and last close, with and without reinvested dividends."""
+    return investment_growth(price_lines(spark, data_dir), dividend_lines(spark, data_dir))

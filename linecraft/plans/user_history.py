@@ -1,11 +1,11 @@
-"""Jobs over all versions of the user store: email periods, linked accounts and compaction."""
+"""Jobs over all versions of the user store: email periods, linked accounts, compaction and changes between two moments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.operators.cells import CELL, PUT_COLUMNS, distinct_puts, put_cells
+from linecraft.operators.cells import CELL, PUT_COLUMNS, distinct_puts, put_cells, recency
 from linecraft.operators.components import connected_components
 from linecraft.plans.cells import cell_puts
 from linecraft.sources.snapshots import write_snapshot
@@ -89,3 +89,31 @@ def compact_cell_store(spark: SparkSession, data_dir: str, root: str | None = No
     root = root or new_run_dir(spark, "compacted_cells")
     store = put_cells(spark, cell_puts(spark, data_dir), f"{root}/puts")
     return write_snapshot(newest_versions(distinct_puts(store), versions), f"{root}/compacted")
+
+
+#: The first half of 2013 in UTC, as epoch milliseconds.
+SINCE, UNTIL = 1_356_998_400_000, 1_372_636_800_000
+
+CHANGED_CELLS_BETWEEN_SQL = f"""
+WITH p AS (SELECT *, (coalesce(version, -9223372036854775808), seq) AS age FROM cell_puts WHERE version IS NULL OR version <= {UNTIL}),
+c AS (SELECT row_key, family, qualifier, arg_max(value, age) FILTER (WHERE version IS NULL OR version <= {SINCE}) AS old_value,
+             arg_max(value, age) AS new_value FROM p GROUP BY ALL)
+SELECT * FROM c WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
+def changed_cells(puts: DataFrame, since: int, until: int) -> DataFrame:
+    """(row_key, family, qualifier, old_value, new_value) of the cells whose value at ``until`` isn't that at ``since``.
+
+    Both moments are versions, and puts with just that version count; puts without a version were always there.
+    ``old_value`` is null for a cell that is new. Both values come from one aggregation, and later puts are not read.
+    """
+    by = lambda moment: F.col("version").isNull() | (F.col("version") <= moment)
+    values = puts.where(by(until)).groupBy(*CELL).agg(
+        F.max_by("value", F.when(by(since), recency())).alias("old_value"), F.max_by("value", recency()).alias("new_value"))
+    return values.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def changed_cells_between(spark: SparkSession, data_dir: str, since: int = SINCE, until: int = UNTIL) -> DataFrame:
+    """Cells of the user store added or altered between two moments, to bring a copy up to date."""
+    return changed_cells(cell_puts(spark, data_dir), since, until)
