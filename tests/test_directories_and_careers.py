@@ -41,6 +41,7 @@ def test_directory_gives_every_user_one_uid(spark):
     assert {tuple(r) for r in directory.collect()} == {("ann", 5, True, 2), ("bob", 10, False, 3), ("cat", 11, False, 1), ("dan", -3, True, 1)}
     assert {tuple(r) for r in account_directory.uid_changes(accounts, directory).collect()} == {
         ("a", "bob", 5, 10), ("b", "bob", 5, 10), ("c", "bob", 9, 10), ("c", "cat", 5, 11)}
+    assert {tuple(r) for r in account_directory.shared_uids(accounts).collect()} == {(5, "ann", 2, 3), (5, "bob", 2, 3), (5, "cat", 1, 3)}
     assert account_directory.merged_directory(accounts.where("false")).count() == 0
 
 
