@@ -1,4 +1,4 @@
-"""Jobs over the history of each stock: monthly bars, dividend yields and deepest falls.
+"""Jobs over the history of each stock: monthly bars, dividend yields, deepest falls, returns and correlations.
 
 Price and dividend lines are described in ``linecraft.plans.prices``. Dates count
 if they are calendar dates written yyyy-MM-dd, numbers if they are plain decimals.
@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.fields import calendar_date, field, plain_decimal, split_fields
+from linecraft.operators.correlation import closest_series
 from linecraft.plans.common import Split, parsed_once, write_rejects
 from linecraft.plans.prices import HEADER_SYMBOL, dividend_lines, price_lines
 from linecraft.sources.lines import read_text_lines
-from linecraft.sources.workspace import new_run_dir
+from linecraft.sources.workspace import materialize, new_run_dir
 
 _DATE_SQL = "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END"
 _DECIMAL_SQL = "CASE WHEN regexp_full_match({x}, '[0-9]+(\\.[0-9]+)?') THEN CAST({x} AS DOUBLE) END"
@@ -198,3 +199,33 @@ def investment_growth(prices: DataFrame, dividends: DataFrame) -> DataFrame:
 def reinvested_dividend_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stock has returned between its first and last close, with and without reinvested dividends."""
     return investment_growth(price_lines(spark, data_dir), dividend_lines(spark, data_dir))
+
+
+# --- correlated stocks ---------------------------------------------------------
+
+CORRELATED_STOCKS_SQL = f"""
+WITH p AS (SELECT f[2] AS symbol, {_DATE_SQL.format(x='f[3]')} AS date, max({_DECIMAL_SQL.format(x='f[9]')}) AS price
+           FROM (SELECT string_split(line, ',') AS f FROM price_lines) GROUP BY ALL HAVING date IS NOT NULL AND price > 0),
+r AS (SELECT symbol, date, price / lag(price) OVER (PARTITION BY symbol ORDER BY date) - 1 AS r FROM p QUALIFY r IS NOT NULL),
+c AS (SELECT a.symbol, b.symbol AS other, count(*) AS days, round(corr(a.r, b.r), 6) AS correlation
+      FROM r a JOIN r b ON a.date = b.date AND a.symbol <> b.symbol GROUP BY ALL
+      HAVING count(*) >= 30 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, other) AS INTEGER) AS place, other, days, correlation
+FROM c QUALIFY place <= 5
+"""
+
+
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """(symbol, date, change): what each stock's adjusted close gained or lost since the date before, as a share."""
+    days = (_with_fields(prices).select(_f(1).alias("symbol"), calendar_date(_f(2)).alias("date"), plain_decimal(_f(8)).alias("price"))
+            .where("date is not null and price > 0").groupBy("symbol", "date").agg(F.max("price").alias("price")))
+    before = F.lag("price").over(Window.partitionBy("symbol").orderBy("date"))
+    return days.select("symbol", "date", (F.col("price") / before - 1).alias("change")).where("change is not null")
+
+
+def correlated_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stock the five others whose daily returns moved most closely with its own."""
+    returns = daily_returns(price_lines(spark, data_dir)).where("symbol is not null")
+    stored = materialize(returns.select(F.col("symbol").alias("item"), F.unix_date("date").alias("day"), F.col("change").alias("value")),
+                         new_run_dir(spark, "correlated_stocks"))
+    return closest_series(stored).withColumnRenamed("item", "symbol")

@@ -88,9 +88,12 @@ def lines_with_offsets(files: DataFrame, path: str = "path", body: str = "body")
     )
 
 
-def read_lines_with_offsets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines_with_offsets(spark: SparkSession, paths: str | list[str], after_mark: bool = False) -> DataFrame:
     """Raw text files as ``(path, offset, line)``: each line with its starting byte offset.
 
+    A byte-order mark belongs to the first line, which starts at 0, but not to its text; with ``after_mark`` the line
+    starts where its text does.
+
     A file of any size is read by many tasks, one for each of its blocks, and no text is shuffled. A first
     pass adds up the bytes of every block's lines, which says where the next block's
     begin; within a block, offsets are added up as the lines are read. Only a stretch without a line feed has to
@@ -109,7 +112,8 @@ def read_lines_with_offsets(spark: SparkSession, paths: str | list[str]) -> Data
     lines = stretches.select("path", "block", "value").mapInArrow(
         _lines_as_read, "path string, block long, within long, line string").join(begins, ["path", "block"])
     offset = F.col("before") + F.col("within")
-    return lines.select("path", F.when(offset > 0, offset + F.col("mark")).otherwise(offset).alias("offset"), "line")
+    marked = F.lit(True) if after_mark else offset > 0
+    return lines.select("path", F.when(marked, offset + F.col("mark")).otherwise(offset).alias("offset"), "line")
 
 
 def _lines_as_read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
