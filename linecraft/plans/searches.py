@@ -31,13 +31,13 @@ FROM m JOIN n USING (url) QUALIFY place <= 10
 def search_results(postings: DataFrame, searches: DataFrame, most: int = 10) -> DataFrame:
     """(search, place, url, terms): for each search the ``most`` URLs that have all its terms and the fewest others.
 
-    ``postings`` holds (term, url) and is read several times; ``searches`` holds ``terms``, an array of any length. Equal sets
+    ``postings`` holds (term, url), each pair once, and is read several times; ``searches`` holds ``terms``, an array of any length. Equal sets
     of terms are one search; a search without terms finds nothing. Ties go to the smaller URL.
 
     Only the URLs of a search's rarest term are looked at. Whether they have the other terms is
     looked up by URL and term together, so a common term's URLs never meet in one task.
     """
-    pairs = postings.select("term", "url").distinct()
+    pairs = postings.select("term", "url")
     asked = searches.select(F.array_sort(F.array_distinct(F.array_compact("terms"))).alias("terms")).where(F.size("terms") > 0).distinct()
     spread = pairs.groupBy("term").agg(F.count("*").alias("urls"))
     rarest = (asked.select("terms", F.explode("terms").alias("term")).join(spread, "term")

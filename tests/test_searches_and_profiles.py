@@ -39,7 +39,7 @@ def test_searches_of_any_length_equal_brute_force(spark):
     for wanted in {frozenset(search) - {None} for search in asked} - {frozenset()}:
         found = sorted((len(terms), url) for url, terms in has.items() if wanted <= terms)[:3]
         expected |= {(" ".join(sorted(wanted)), place, url, n) for place, (n, url) in enumerate(found, 1)}
-    postings = spark.createDataFrame([(t, url) for url, terms in has.items() for t in terms] * 2, "term string, url string")
+    postings = spark.createDataFrame([(t, url) for url, terms in has.items() for t in terms], "term string, url string")
     rows = searches.search_results(postings, spark.createDataFrame([(s,) for s in asked], "terms array<string>"), most=3).collect()
     assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
 
