@@ -33,6 +33,8 @@ CAPACITY = 2_000_000
 #: Phrases that a task counts before it sends them on, and bytes of text that it looks at together.
 _HELD = 2_000_000
 _AT_ONCE = 1 << 20
+#: Hashes that a summary lets wait at least, before it adds them to its counters.
+_WAITING = 1 << 14
 
 #: A-Z in lower case, tabs as blanks, and every character that ends a piece as a line feed.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -134,6 +136,25 @@ class Summary:
     lost: int = 0
     hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    waiting: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    size: int = 0
+
+    def add_later(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Keep these hashes until those waiting outnumber the counters, then add them together.
+
+        So many small lots don't sort all counters again each time.
+        """
+        self.waiting.append((hashes, counts))
+        self.size += len(hashes)
+        if self.size > max(len(self.hashes), _WAITING):
+            self.add_waiting()
+
+    def add_waiting(self) -> None:
+        """Add all that ``add_later`` has kept."""
+        if self.waiting:
+            hashes, counts = map(np.concatenate, zip(*self.waiting))
+            self.waiting, self.size = [], 0
+            self.add(hashes, counts)
 
     def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
         hashes, counts = np.concatenate([self.hashes, hashes]), np.concatenate([self.counts, counts])
@@ -214,8 +235,9 @@ def surviving_phrases(texts: DataFrame, lengths: range, frequent: np.ndarray | N
         merged = defaultdict(lambda: Summary(room, least))
         for batch in batches:
             for at, hashes, counts in zip(batch["range"].to_pylist(), batch["hashes"], batch["counts"]):
-                merged[at].add(hashes.values.to_numpy().view(np.uint32).astype(np.uint64), counts.values.to_numpy())
+                merged[at].add_later(hashes.values.to_numpy().view(np.uint32).astype(np.uint64), counts.values.to_numpy().copy())
         for at, summary in merged.items():
+            summary.add_waiting()
             marks = np.zeros(slots, dtype=bool)
             marks[(summary.frequent() >> np.uint64(32 - FILTER_BITS + bits)).astype(np.int64)] = True
             yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([np.packbits(marks, bitorder="little").tobytes()])],
@@ -224,7 +246,8 @@ def surviving_phrases(texts: DataFrame, lengths: range, frequent: np.ndarray | N
     found = (texts.mapInArrow(summarize, "range int, hashes array<int>, counts array<long>")
              .repartition(ranges, "range").mapInArrow(merge, "range int, bits binary"))
     out = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
-    for row in found.toLocalIterator():
+    # One job merges all ranges side by side; a local iterator would merge them one after another.
+    for row in found.collect():
         out[row["range"] * (slots >> 3):][:slots >> 3] = np.frombuffer(row["bits"], dtype=np.uint8)
     return out
 

@@ -87,6 +87,32 @@ def test_summary_keeps_every_frequent_hash():
     assert all(0 <= true[h] - c <= summary.lost for h, c in zip(summary.hashes.tolist(), summary.counts.tolist()))
 
 
+def test_many_small_lots_do_not_sort_all_counters_each_time(monkeypatch):
+    pick, sizes, argsort = np.random.default_rng(6), [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, *args, **kwargs: sizes.append(len(a)) or argsort(a, *args, **kwargs))
+    summary, true = phrases.Summary(capacity=40_000, least=30), Counter()
+    for _ in range(2_000):
+        part = np.where(pick.random(100) < 0.1, pick.integers(0, 100, 100), pick.integers(0, 2**40, 100)).astype(np.uint64)
+        true.update(part.tolist())
+        summary.add_later(part, np.ones(100, dtype=np.int64))
+    summary.add_waiting()
+    assert sum(sizes) < 4 * 200_000
+    assert {h for h, n in true.items() if n >= 30} <= set(summary.frequent().tolist())
+
+
+def test_ranges_of_hashes_are_merged_by_one_job(spark):
+    texts = spark.createDataFrame([("one two three four " * 20, "en")] * 3, "text string, lang string").select(F.col("text").cast("binary"), "lang")
+    sc = spark.sparkContext
+    sc.setJobGroup("merge", "summaries of phrases")
+    try:
+        found = phrases.surviving_phrases(texts, range(1, 3), None, 3 * (80 + 79), 30)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        sc.setLocalProperty("spark.job.description", None)
+    assert np.unpackbits(found).sum() == 8
+    assert len(sc.statusTracker().getJobIdsForGroup("merge")) <= 2
+
+
 def _brute_sample(rows, target, percent, least_words):
     def features(text):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(text))
