@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import tokens
+from linecraft.llm.common import thin_out
 from linecraft.operators.text import explode_postings, term_frequencies
 from linecraft.plans.listings import LISTING_POSTINGS_SQL, listing_lines
-from linecraft.sources.workspace import materialize, new_run_dir
 
 # --- search results ------------------------------------------------------------
 
@@ -31,29 +31,41 @@ FROM m JOIN n USING (url) QUALIFY place <= 10
 def search_results(postings: DataFrame, searches: DataFrame, most: int = 10) -> DataFrame:
     """(search, place, url, terms): for each search the ``most`` URLs that have all its terms and the fewest others.
 
-    ``postings`` holds (term, url), each pair once, and is read several times; ``searches`` holds ``terms``, an array of any length. Equal sets
-    of terms are one search; a search without terms finds nothing. Ties go to the smaller URL.
+    ``postings`` holds (term, url), ``searches`` holds ``terms``, an array of any length. Repeated postings count once.
+    Equal sets of terms are one search; a search without terms finds nothing. Ties go to the smaller URL.
 
-    Only the URLs of a search's rarest term are looked at. Whether they have the other terms is
-    looked up by URL and term together, so a common term's URLs never meet in one task.
+    Searches and URLs meet under two terms at once: each URL offers every two of its terms, and those
+    that no search asks for are left out before anything moves. Two common terms that are seldom together thus
+    cost no more than the URLs that have both. A search of more terms is looked up by its two rarest.
     """
-    pairs = postings.select("term", "url")
     asked = searches.select(F.array_sort(F.array_distinct(F.array_compact("terms"))).alias("terms")).where(F.size("terms") > 0).distinct()
-    spread = pairs.groupBy("term").agg(F.count("*").alias("urls"))
-    rarest = (asked.select("terms", F.explode("terms").alias("term")).join(spread, "term")
-              .groupBy("terms").agg(F.min_by("term", F.struct("urls", "term")).alias("term"), F.count("*").alias("known"))
-              .where(F.col("known") == F.size("terms")))
-    others = F.array_remove("terms", F.col("term"))
-    found = rarest.join(pairs, "term").select("terms", "url", others.alias("others"))
-    checked = (found.where(F.size("others") > 0).select("terms", "url", F.explode("others").alias("term"))
-               .join(pairs, ["url", "term"]).groupBy("terms", "url").agg(F.count("*").alias("held"))
-               .where(F.col("held") == F.size("terms") - 1).select("terms", "url"))
-    matches = found.where(F.size("others") == 0).select("terms", "url").unionByName(checked)
-    widths = pairs.groupBy("url").agg(F.count("*").alias("n"))
-    best = Window.partitionBy("search").orderBy("n", "url")
-    return (matches.join(widths, "url").select(F.array_join("terms", " ").alias("search"), "url", "n")
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
-            .select("search", "place", "url", F.col("n").alias("terms")))
+    held = (postings.where("url is not null").groupBy("url").agg(F.array_sort(F.collect_set("term")).alias("has"))
+            .withColumn("n", F.size("has").cast("long")))
+    # A term also forms a pair with itself, for searches of one term.
+    pairs = (held.select("url", "n", "has", F.posexplode("has").alias("at", "a"))
+             .select("url", "n", "a", F.explode(F.slice("has", F.col("at") + 1, F.size("has"))).alias("b"))
+             .select("a", "b", "n", "url"))
+
+    def offered(wanted: DataFrame) -> DataFrame:
+        pair = F.xxhash64("a", "b")
+        return thin_out(pairs.withColumn("pair", pair), wanted.select(pair.alias("pair")), "pair").select("a", "b", "n", "url")
+
+    def best(rows: DataFrame, *by: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy("n", "url"))
+        return rows.withColumn("place", place).where(F.col("place") <= most)
+
+    short = asked.where(F.size("terms") <= 2).select("terms", F.array_min("terms").alias("a"), F.array_max("terms").alias("b"))
+    found = best(offered(short), "a", "b").join(short, ["a", "b"])
+
+    spread = held.select(F.explode("has").alias("term")).groupBy("term").agg(F.count("*").alias("urls"))
+    long = (asked.where(F.size("terms") > 2).select("terms", F.explode("terms").alias("term")).join(spread, "term")
+            .groupBy("terms").agg(F.array_sort(F.collect_list(F.struct("urls", "term"))).alias("known"))
+            .where(F.size("known") == F.size("terms")).withColumn("rare", F.slice("known.term", 1, 2))
+            .select("terms", F.array_min("rare").alias("a"), F.array_max("rare").alias("b")))
+    whole = (offered(long).join(long, ["a", "b"]).select("terms", "n", "url").join(held.select("url", "has"), "url")
+             .where(F.size(F.array_except("terms", "has")) == 0))
+    columns = [F.array_join("terms", " ").alias("search"), "place", "url", F.col("n").alias("terms")]
+    return found.select(*columns).unionByName(best(whole, "terms").select(*columns))
 
 
 def product_search_results(spark: SparkSession, data_dir: str, searches: DataFrame | None = None) -> DataFrame:
@@ -61,8 +73,7 @@ def product_search_results(spark: SparkSession, data_dir: str, searches: DataFra
     lines = listing_lines(spark, data_dir)
     if searches is None:
         searches = lines.select(tokens("line").alias("t")).where(F.size("t") >= 3).select(F.slice("t", 2, 2).alias("terms"))
-    postings = materialize(explode_postings(lines).distinct(), new_run_dir(spark, "product_search_results"))
-    return search_results(postings, searches)
+    return search_results(explode_postings(lines), searches)
 
 
 # --- corrections ---------------------------------------------------------------

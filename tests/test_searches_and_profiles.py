@@ -44,6 +44,28 @@ def test_searches_of_any_length_equal_brute_force(spark):
     assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
 
 
+def _most_rows(plan) -> int:
+    """The most rows that any step of a finished plan has put out."""
+    kind = plan.getClass().getSimpleName()
+    inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else []
+    children = plan.children()
+    rows = plan.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, inner + [children.apply(i) for i in range(children.size())])])
+
+
+def test_common_terms_that_are_seldom_together_form_few_rows(spark):
+    pick = random.Random(9)
+    has = {f"u{i:04}": pick.sample(range(60), 6) for i in range(2_000)}
+    postings = spark.createDataFrame([(f"t{t:02}", url) for url, terms in has.items() for t in terms], "term string, url string")
+    asked = spark.createDataFrame([([f"t{a:02}", f"t{b:02}"],) for a in range(60) for b in range(a)], "terms array<string>")
+    found = searches.search_results(postings, asked)
+    rows = found.collect()
+    together = {(a, b): sum(a in terms and b in terms for terms in has.values()) for a in range(60) for b in range(a)}
+    assert len(rows) == sum(min(n, 10) for n in together.values())
+    # 2,000 URLs have 21 pairs each; every search together with the URLs of one of its terms would be 350,000 rows.
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) <= 21 * 2_000
+
+
 def _one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
